@@ -51,3 +51,37 @@ def user_table_select(spark: SparkSession, root: str, limit: int = 20) -> DataFr
     user_cols = [c for c in df.columns if not c.startswith("_")]
     df.select(*user_cols).createOrReplaceTempView("landed_users")
     return spark.sql(f"SELECT * FROM landed_users LIMIT {int(limit)}")
+
+
+# Reference SQL (DuckDB, over views named after the input tables).
+
+SMALL_FILE_SUMMARY_SQL = """
+SELECT table_name, count(*) AS files, sum(length)::BIGINT AS total_bytes,
+       count(*) FILTER (WHERE length < 0.75 * 536870912) AS small_files,
+       count(*) FILTER (WHERE length > 1.8 * 536870912) AS large_files,
+       count(*) FILTER (WHERE record_count = 0) AS empty_files,
+       count(*) FILTER (WHERE record_count IS NULL) AS unknown_counts,
+       sum(length) / count(*) AS mean_bytes, coalesce(sum(record_count), 0)::BIGINT AS known_records
+FROM data_files GROUP BY table_name
+"""
+
+COMPACTION_PLAN_SQL = """
+WITH s AS (SELECT table_name, count(*) FILTER (WHERE length < 0.75 * 536870912) AS ns,
+                  coalesce(sum(length) FILTER (WHERE length < 0.75 * 536870912), 0) AS bs
+           FROM data_files GROUP BY table_name)
+SELECT file_path, f.table_name, length,
+       CASE WHEN length < 0.75 * 536870912 AND ns >= 2 AND (ns >= 2 OR bs > 536870912) THEN 'merge'
+            WHEN length > 1.8 * 536870912 THEN 'split' ELSE 'keep' END AS action,
+       CASE WHEN length > 1.8 * 536870912 THEN ceil(length / 536870912)::BIGINT END AS out_files
+FROM data_files f JOIN s USING (table_name)
+"""
+
+USER_TABLE_COMPACT_SQL = """
+WITH p AS (""" + COMPACTION_PLAN_SQL + """)
+SELECT table_name,
+       (count(*) FILTER (WHERE action = 'merge') + count(*) FILTER (WHERE action = 'split'))::BIGINT AS rewritten_data_files_count,
+       (coalesce(ceil(sum(length) FILTER (WHERE action = 'merge') / 536870912), 0)
+        + coalesce(sum(out_files) FILTER (WHERE action = 'split'), 0))::BIGINT AS added_data_files_count,
+       coalesce(sum(length) FILTER (WHERE action <> 'keep'), 0)::BIGINT AS rewritten_bytes_count
+FROM p GROUP BY table_name
+"""

@@ -139,3 +139,25 @@ def resume_new_rows(landed: DataFrame, batch: DataFrame, schema, topic: str) ->
     dec = decode_pinned(fresh.select("topic", "partition", "offset", "value"), schema)
     rows = dec.select(*USER_FIELDS, F.col("topic").alias("_topic"), F.col("partition").alias("_partition"), F.col("offset").alias("_offset"))
     return M.distinct_messages(rows)
+
+
+# Reference SQL (DuckDB, over views named after the input tables).
+
+INGEST_RECONCILIATION_SQL = """
+WITH m AS (SELECT DISTINCT "partition", "offset" FROM topic_messages WHERE topic = 'account-requests'),
+l AS (SELECT _partition AS "partition", _offset AS "offset", count(*) AS n FROM landed_users
+      WHERE _topic = 'account-requests' GROUP BY ALL),
+h AS (SELECT "partition", max("offset") AS high_water FROM l GROUP BY ALL),
+parts AS (SELECT "partition" FROM m UNION SELECT "partition" FROM l)
+SELECT p."partition",
+  (SELECT count(*) FROM m WHERE m."partition" = p."partition") AS messages,
+  (SELECT count(*) FROM m JOIN l USING ("partition", "offset") WHERE m."partition" = p."partition") AS landed_messages,
+  (SELECT coalesce(sum(n - 1), 0) FROM l WHERE l."partition" = p."partition")::BIGINT AS replayed_rows,
+  h.high_water,
+  (SELECT count(*) FROM m WHERE m."partition" = p."partition" AND m."offset" <= h.high_water
+     AND NOT EXISTS (SELECT 1 FROM l WHERE l."partition" = m."partition" AND l."offset" = m."offset")) AS missing_below,
+  (SELECT count(*) FROM m WHERE m."partition" = p."partition" AND (h.high_water IS NULL OR m."offset" > h.high_water)) AS pending_above,
+  (SELECT count(*) FROM l WHERE l."partition" = p."partition"
+     AND NOT EXISTS (SELECT 1 FROM m WHERE m."partition" = l."partition" AND m."offset" = l."offset")) AS orphans
+FROM parts p LEFT JOIN h USING ("partition")
+"""

@@ -171,3 +171,73 @@ def topic_batch_scan(
         others = ~F.col("partition").isin(list(ranges))
         log = log.where(conds | others)
     return M.distinct_messages(log.select(*M.ENVELOPE))
+
+
+# Reference SQL (DuckDB, over views named after the input tables) stating
+# what the jobs above return; the tests compare each job with it.
+
+STRIP_WIRE_HEADER_SQL = """
+SELECT DISTINCT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN NULL
+            WHEN octet_length(value) <= 5 THEN ''::BLOB
+            ELSE value[6:] END AS payload
+FROM topic_messages
+"""
+
+SIGNUPS_PER_HOUR_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages WHERE value IS NOT NULL)
+SELECT topic, time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start,
+       time_bucket(INTERVAL 1 HOUR, "timestamp") + INTERVAL 1 HOUR AS window_end, count(*) AS signups
+FROM m GROUP BY ALL
+"""
+
+PARTITION_TRAFFIC_STATS_SQL = """
+WITH d AS (SELECT topic, "partition", count(*) AS deliveries FROM topic_messages GROUP BY ALL),
+m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", octet_length(value) AS size FROM topic_messages),
+p AS (SELECT topic, "partition", count(*) AS messages, count(*) FILTER (WHERE size IS NULL) AS tombstones,
+             coalesce(sum(size), 0)::BIGINT AS value_bytes, min("offset") AS min_offset, max("offset") AS max_offset,
+             min("timestamp") AS first_ts, max("timestamp") AS last_ts FROM m GROUP BY ALL)
+SELECT p.topic, p."partition", d.deliveries, messages, tombstones, value_bytes, min_offset, max_offset, first_ts, last_ts,
+       messages / sum(messages) OVER (PARTITION BY p.topic) AS share
+FROM p JOIN d USING (topic, "partition")
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM o)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt - "offset" > 1
+"""
+
+LATE_MESSAGE_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages),
+p AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_ts FROM m)
+SELECT topic, "partition", "offset", "timestamp", max_prior_ts,
+       floor((epoch_us(max_prior_ts) - epoch_us("timestamp")) / 1000000)::BIGINT AS lateness_seconds
+FROM p WHERE epoch_us(max_prior_ts) - epoch_us("timestamp") > 3600000000
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp", headers FROM topic_messages)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS copies
+FROM m GROUP BY topic, "partition", key, value, "timestamp", headers HAVING count(*) >= 2
+"""
+
+SCHEMA_VERSION_MIX_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM topic_messages)
+SELECT topic, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+       CASE WHEN octet_length(value) >= 5 AND value[1:1] = '\\x00'::BLOB
+            THEN (('x' || hex(value[2:5]))::BIT::BIGINT)::INTEGER END AS schema_id,
+       count(*) AS messages
+FROM m GROUP BY ALL
+"""
+
+SIGNUP_ROLLUP_CUBE_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM topic_messages),
+d AS (SELECT topic, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+             CASE WHEN octet_length(value) >= 5 AND value[1:1] = '\\x00'::BLOB
+                  THEN (('x' || hex(value[2:5]))::BIT::BIGINT)::INTEGER END AS schema_id FROM m)
+SELECT topic, schema_id, day, CAST(GROUPING(topic, schema_id, day) AS INTEGER) AS grouping_id, count(*) AS messages
+FROM d GROUP BY CUBE (topic, schema_id, day)
+"""

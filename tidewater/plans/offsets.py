@@ -143,3 +143,32 @@ def group_poll_one(spark: SparkSession, root: str, group: str = "default-consume
     result = spark.read.parquet(path)
     commits_for(result, group, topic).write.mode("append").parquet(commit_log or fresh_dir(spark, "offset-commits"))
     return result
+
+
+# Reference SQL (DuckDB, over views named after the input tables).
+
+COMMITTED_OFFSETS_LATEST_SQL = """
+WITH c AS (SELECT DISTINCT * FROM offset_commits),
+r AS (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition" ORDER BY committed_at DESC, next_offset DESC) AS rn,
+             count(*) OVER (PARTITION BY group_id, topic, "partition") AS commits FROM c),
+p AS (SELECT DISTINCT topic, "partition" FROM topic_messages)
+SELECT group_id, r.topic, r."partition", next_offset, committed_at, commits, p.topic IS NOT NULL AS known_partition
+FROM r LEFT JOIN p ON r.topic = p.topic AND r."partition" = p."partition" WHERE rn = 1
+"""
+
+CONSUMER_GROUP_LAG_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition" ORDER BY committed_at DESC, next_offset DESC) AS rn
+           FROM offset_commits),
+m AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages)
+SELECT group_id, r.topic, r."partition", r.next_offset AS committed_offset,
+       (SELECT max("offset") + 1 FROM m WHERE m.topic = r.topic AND m."partition" = r."partition") AS end_offset,
+       (SELECT count(*) FROM m WHERE m.topic = r.topic AND m."partition" = r."partition" AND m."offset" >= r.next_offset) AS lag_messages
+FROM r WHERE rn = 1 AND EXISTS (SELECT 1 FROM m WHERE m.topic = r.topic AND m."partition" = r."partition")
+"""
+
+OFFSET_RESET_AUDIT_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, "partition", committed_at, next_offset FROM offset_commits),
+l AS (SELECT *, lag(next_offset) OVER (PARTITION BY group_id, topic, "partition" ORDER BY committed_at, next_offset) AS previous_offset FROM c)
+SELECT group_id, topic, "partition", committed_at, previous_offset, next_offset, previous_offset - next_offset AS rewound
+FROM l WHERE next_offset < previous_offset
+"""

@@ -134,3 +134,4 @@ def signup_bulk_publish(spark: SparkSession, root: str, target: str | None = Non
     return published.unionByName(rejected).join(req_topics, "request_id").select(
         "request_id", "topic", "status", "reason", "key", "partition", "offset", "key_hex", "value_hex"
     )
+

@@ -97,3 +97,12 @@ def schema_register(spark: SparkSession, root: str, subject: str = "account-requ
     after.write.parquet(path)
     saved = spark.read.parquet(path)
     return saved.where(F.col("subject") == subject).select("subject", "version", "schema_id", "deleted", "registered")
+
+
+# Reference SQL (DuckDB, over views named after the input tables).
+
+LATEST_SCHEMA_SQL = """
+SELECT subject, version, schema_id, schema_type, schema_str FROM (
+  SELECT *, row_number() OVER (PARTITION BY subject ORDER BY version DESC) AS rn FROM schema_versions WHERE NOT deleted)
+WHERE rn = 1
+"""
