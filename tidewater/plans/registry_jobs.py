@@ -82,15 +82,25 @@ def register_schema(spark: SparkSession, registry: DataFrame, subject: str, sche
     return old.unionByName(new_row)
 
 
-def schema_register(spark: SparkSession, root: str, subject: str = "account-requests-value", schema_text: str | None = None) -> DataFrame:
+def schema_register(
+    spark: SparkSession,
+    root: str,
+    subject: str = "account-requests-value",
+    schema_text: str | None = None,
+    default_subject: str = "partner-signups-value",
+    default_version: int = 3,
+) -> DataFrame:
     """Register a schema text under a subject and return its versions afterwards.
 
-    The default text is the newest version of partner-signups-value.  The new
+    Without a text, the schema of ``default_subject`` at ``default_version``
+    is registered.  The new
     registry is persisted to a fresh folder under the shared root.
     """
     registry = read_table(spark, root, "schema_versions")
     if schema_text is None:
-        row = registry.where((F.col("subject") == "partner-signups-value")).orderBy(F.col("version").desc()).select("schema_str").limit(1).collect()
+        row = registry.where((F.col("subject") == default_subject) & (F.col("version") == default_version)).select("schema_str").limit(1).collect()
+        if not row:
+            raise RegistryError(f"subject {default_subject!r} has no version {default_version}")
         schema_text = row[0].schema_str
     after = register_schema(spark, registry, subject, schema_text)
     path = fresh_dir(spark, "schema-registry")
