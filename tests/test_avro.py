@@ -2,8 +2,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from avro_reference import decode as ref_decode
-from avro_reference import encode_string
+from plain_avro import decode as ref_decode
+from plain_avro import encode_string
 from tidewater.functions import wire
 from tidewater.functions.avro_decode import decode
 from tidewater.functions.avro_schema import parse_schema
@@ -89,7 +89,7 @@ def test_round_trip_of_random_records(spark, recs):
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.binary(max_size=40), min_size=1, max_size=30))
-def test_random_bytes_match_reference_reader(spark, blobs):
+def test_random_bytes_match_plain_reader(spark, blobs):
     # Arbitrary bytes, made up for the test: the decoder must never throw and
     # must agree with the plain-Python reader on success and on values.
     rows = _decode_rows(spark, V2, blobs)

@@ -53,7 +53,7 @@ def user_table_select(spark: SparkSession, root: str, limit: int = 20) -> DataFr
     return spark.sql(f"SELECT * FROM landed_users LIMIT {int(limit)}")
 
 
-# Reference SQL (DuckDB, over views named after the input tables).
+# DuckDB SQL of the jobs above, over views named after the input tables.
 
 SMALL_FILE_SUMMARY_SQL = """
 SELECT table_name, count(*) AS files, sum(length)::BIGINT AS total_bytes,

@@ -141,7 +141,7 @@ def resume_new_rows(landed: DataFrame, batch: DataFrame, schema, topic: str) ->
     return M.distinct_messages(rows)
 
 
-# Reference SQL (DuckDB, over views named after the input tables).
+# DuckDB SQL of the jobs above, over views named after the input tables.
 
 INGEST_RECONCILIATION_SQL = """
 WITH m AS (SELECT DISTINCT "partition", "offset" FROM topic_messages WHERE topic = 'account-requests'),

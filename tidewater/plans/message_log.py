@@ -173,7 +173,7 @@ def topic_batch_scan(
     return M.distinct_messages(log.select(*M.ENVELOPE))
 
 
-# Reference SQL (DuckDB, over views named after the input tables) stating
+# DuckDB SQL, over views named after the input tables, stating
 # what the jobs above return; the tests compare each job with it.
 
 STRIP_WIRE_HEADER_SQL = """

@@ -145,7 +145,7 @@ def group_poll_one(spark: SparkSession, root: str, group: str = "default-consume
     return result
 
 
-# Reference SQL (DuckDB, over views named after the input tables).
+# DuckDB SQL of the jobs above, over views named after the input tables.
 
 COMMITTED_OFFSETS_LATEST_SQL = """
 WITH c AS (SELECT DISTINCT * FROM offset_commits),

@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose result plain SQL can state, by job name."""
+"""DuckDB SQL of the jobs whose result plain SQL can state, by job name."""
 
 from __future__ import annotations
 

@@ -109,7 +109,7 @@ def schema_register(
     return saved.where(F.col("subject") == subject).select("subject", "version", "schema_id", "deleted", "registered")
 
 
-# Reference SQL (DuckDB, over views named after the input tables).
+# DuckDB SQL of the jobs above, over views named after the input tables.
 
 LATEST_SCHEMA_SQL = """
 SELECT subject, version, schema_id, schema_type, schema_str FROM (

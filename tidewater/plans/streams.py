@@ -19,6 +19,7 @@ from tidewater.operators import records as R
 from tidewater.operators.decoding import SIGNUP_FIELDS, decode_by_header, decode_key, decode_pinned
 from tidewater.operators.schemas import can_read
 from tidewater.operators.tables import copy_table
+from tidewater.plans.decoded import trim_ws
 from tidewater.sources.registry import latest_value_schema, load_registry
 from tidewater.sources.tables import fresh_dir, read_table, table_path
 from tidewater.streaming import sinks as S
@@ -264,7 +265,7 @@ def current_reviews(reviews: DataFrame) -> DataFrame:
     best = live.groupBy("msg_key").agg(
         F.max_by(F.struct("verdict", "reviewed_at"), F.struct("reviewed_at", "review_id")).alias("b")
     )
-    return best.select("msg_key", F.lower(F.trim(F.col("b.verdict"))).alias("verdict"), F.col("b.reviewed_at").alias("reviewed_at"))
+    return best.select("msg_key", F.lower(trim_ws(F.col("b.verdict"))).alias("verdict"), F.col("b.reviewed_at").alias("reviewed_at"))
 
 
 def reviewed_signups_enriched(spark: SparkSession, root: str) -> DataFrame:
