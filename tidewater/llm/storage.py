@@ -1,0 +1,22 @@
+"""Intermediate tables of this package's jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidewater.sources.tables import fresh_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read again.
+
+    Cuts the lineage, so an executor lost later costs a read, not a recomputation.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that driver and executors share, as a URI or an absolute path."""
+    return fresh_dir(spark, purpose)
