@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
 
-#: Words remembered per Python worker; beyond it the memory starts anew.
-REMEMBERED_WORDS = 250_000
+#: Words remembered per Python worker, about 250 MB; beyond it the memory starts anew.
+REMEMBERED_WORDS = 1_200_000
 
 
 class TextEncoder:
@@ -25,17 +26,42 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         size = self._tokenizer.get_vocab_size(with_added_tokens=True)
-        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self._code = "H" if size <= 1 << 16 else "I"
+        self.dtype = np.dtype(self._code)
         self._by_word = self._one(" a\n\n b ") == self._one("a") + self._one("b")
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._words: dict[str, bytes] = {"": b""}
+        self._pieces: dict[str, bytes] = {}
 
     def _one(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _ids(self, ids: list[int]) -> bytes:
+        return array(self._code, ids).tobytes()
+
     def _learn(self, words: list[str]) -> None:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        for word, encoding in zip(words, encodings):
-            self._words[word] = np.array(encoding.ids, self.dtype).tobytes()
+        """Encode new words: split all at once, then run the model once per distinct piece."""
+        joined, split = " ".join(words), self._tokenizer.pre_tokenizer
+        plain = joined.split() == words and not any(s in joined for s in self._special)
+        if self._tokenizer.normalizer is not None:
+            joined = self._tokenizer.normalizer.normalize_str(joined)
+        if not plain or split is None:
+            for word in words:
+                self._words[word] = self._ids(self._one(word))
+            return
+        ends = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), "<u4") == ord(" ")).tolist() + [len(joined)]
+        tokenize, known, found, at = self._tokenizer.model.tokenize, self._pieces, b"", 0
+        for piece, (begin, _) in split.pre_tokenize_str(joined):
+            while begin > ends[at]:
+                self._words[words[at]] = found
+                found, at = b"", at + 1
+            ids = known.get(piece)
+            if ids is None:
+                ids = known[piece] = self._ids([t.id for t in tokenize(piece)])
+            found += ids
+        for word in words[at:]:
+            self._words[word] = found
+            found = b""
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text``; none for null and empty texts."""
@@ -47,8 +73,8 @@ class TextEncoder:
         try:
             return np.frombuffer(b"".join(map(self._words.__getitem__, words)), self.dtype)
         except KeyError:
-            if len(self._words) > REMEMBERED_WORDS:
-                self._words = {"": b""}
+            if len(self._words) + len(self._pieces) > REMEMBERED_WORDS:
+                self._words, self._pieces = {"": b""}, {}
             self._learn([w for w in dict.fromkeys(words) if w not in self._words])
         return np.frombuffer(b"".join(map(self._words.__getitem__, words)), self.dtype)
 
