@@ -144,7 +144,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 rows = batch.slice(row, len(texts))
                 yield pa.record_batch({
                     "doc_id": rows["doc_id"], "n_words": pa.array(words.counts()),
-                    "text": pa.compute.if_else(pa.array(hit), rows["text"], None), "prints": _grouped(values, owners, len(texts)),
+                    "text": rows["text"].take(pa.array(np.arange(len(texts)), mask=~hit)), "prints": _grouped(values, owners, len(texts)),
                 })
 
     scanned = stored(
