@@ -9,6 +9,7 @@ counted once in the whole corpus.
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -21,16 +22,18 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.encoding import tokenizer_file
 from tidewater.llm.storage import stored
-from tidewater.llm.words import BYTE_VALUES, span_hashes, texts_of
+from tidewater.llm.words import BYTE_VALUES, span_hashes
 from tidewater.sources.tables import read_table
 
 #: How a byte-level tokenizer splits text: contractions, letters, numbers and other signs with a space before, white space.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A block of documents ends with the first that takes it to either of these.
 BLOCK_DOCUMENTS, BLOCK_BYTES = 1 << 16, 1 << 24
+#: Stands between pre-tokens that are kept as one run of bytes; UTF-8 never has it.
+BETWEEN = b"\xff"
 #: The pre-tokens of the corpus are dealt to this many groups by hash.
 GROUPS = 1024
-FREQUENCIES = "block long, part int, pieces array<string>, frequencies binary, doc_ids array<long>, n_bytes array<long>"
+FREQUENCIES = "block long, part int, pieces binary, frequencies binary, doc_ids array<long>, n_bytes array<long>"
 
 
 class PreTokens:
@@ -88,9 +91,12 @@ class _Block:
         ``frequencies`` holds the number of documents per pre-token, then the
         documents by place in the block, then how often each has the pre-token.
         """
-        pieces = pa.array(self.codes, pa.string())
-        hashes = [span_hashes(t.data, t.bounds[:-1], t.bounds[1:], BYTE_VALUES) for _, t in texts_of(pieces)]
-        part = (np.concatenate([*hashes, np.empty(0, np.uint64)]) % np.uint64(GROUPS)).astype(np.int64)
+        pieces = [piece.encode() for piece in self.codes]
+        lengths = np.array([len(piece) for piece in pieces], np.int64)
+        ends = np.cumsum(lengths)
+        begins = ends - lengths
+        hashes = span_hashes(np.frombuffer(b"".join(pieces), np.uint8), begins, ends, BYTE_VALUES)
+        part = (hashes % np.uint64(GROUPS)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
@@ -101,6 +107,7 @@ class _Block:
         parts, first = np.unique(part[order], return_index=True)
         first = np.append(first, len(order))
         pair_at = np.concatenate([[0], np.cumsum(spread, dtype=np.int64)])[first]
+        packed = [BETWEEN.join(map(pieces.__getitem__, order[a:b].tolist())) for a, b in zip(first, first[1:])]
         blobs = [
             spread[a:b].tobytes() + documents[c:d].tobytes() + times[c:d].tobytes()
             for a, b, c, d in zip(first, first[1:], pair_at, pair_at[1:])
@@ -109,8 +116,8 @@ class _Block:
         return pa.record_batch({
             "block": pa.array(np.full(n + 1, number)),
             "part": pa.array(np.append(parts, -1).astype(np.int32)),
-            "pieces": pa.ListArray.from_arrays(pa.array(np.append(first, first[-1]).astype(np.int32)), pieces.take(pa.array(order))),
-            "frequencies": pa.array([*blobs, b""], pa.binary()),
+            "pieces": pa.array([*(zlib.compress(x, 1) for x in packed), None], pa.binary()),
+            "frequencies": pa.array([*(zlib.compress(x, 1) for x in blobs), None], pa.binary()),
             "doc_ids": pa.array([None] * n + [self.doc_ids], pa.list_(pa.int64())),
             "n_bytes": pa.array([None] * n + [self.n_bytes], pa.list_(pa.int64())),
         })
@@ -123,7 +130,7 @@ def _document_sums(frequencies: pa.Table, sizes: pa.Table) -> pa.Table:
     total = np.zeros(len(named["doc_ids"]), np.int64)
     for part, blob in zip(frequencies["part"].to_pylist(), frequencies["frequencies"].to_pylist()):
         if part >= 0:
-            size = np.frombuffer(size_of[part], "<u4")
+            size, blob = np.frombuffer(size_of[part], "<u4"), zlib.decompress(blob)
             spread = np.frombuffer(blob, "<u4", len(size))
             n = int(spread.sum())
             documents = np.frombuffer(blob, "<u2", n, 4 * len(size))
@@ -157,7 +164,8 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
         splitter, current, known = pre_tokens(tokenizer), None, {}
         for batch in batches:
             out = []
-            for part, pieces in zip(batch["part"].to_pylist(), batch["pieces"].to_pylist()):
+            for part, packed in zip(batch["part"].to_pylist(), batch["pieces"].to_pylist()):
+                pieces = [piece.decode() for piece in zlib.decompress(packed).split(BETWEEN)]
                 if part != current:
                     current, known = part, {}
                 new = [p for p in pieces if p not in known]
