@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.bitmap import bitmap_of, may_hold
-from tidewater.llm.storage import stored
 from tidewater.llm.words import ALPHANUMERIC_FOLDED, Words, texts_of, words_of
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stored
 
 #: Words in a row that count as a copy; an item with fewer counts as a whole.
 WINDOW = 10

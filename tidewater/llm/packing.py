@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.encoding import text_encoder, tokenizer_file
-from tidewater.llm.storage import stored
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stored
 
 SEQUENCE_LENGTH = 4096
 ISLAND_PIECES = 4096

@@ -14,8 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import stored
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stored
 
 #: Keys are hashes from 0 up to this.
 KEY_END = 1 << 63

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.encoding import tokenizer_file
-from tidewater.llm.storage import stored
 from tidewater.llm.words import BYTE_VALUES, span_hashes
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stored
 
 #: How a byte-level tokenizer splits text: contractions, letters, numbers and other signs with a space before, white space.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

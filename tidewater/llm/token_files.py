@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.encoding import text_encoder, tokenizer_file
-from tidewater.llm.storage import shared_folder
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import fresh_dir, read_table
 
 SEQUENCE_LENGTH = 2048
 #: Sequences in one record batch: 256 x 2048 ids of two bytes are 1 MB.
@@ -187,6 +186,6 @@ def token_digests(index: DataFrame, path: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Encode all documents into token files and report each document's ids as read back."""
-    path = shared_folder(spark, "token-files")
+    path = fresh_dir(spark, "token-files")
     index = write_token_files(read_table(spark, root, "documents"), path, tokenizer_file("word_bpe_49k.json"))
     return token_digests(index, path)
