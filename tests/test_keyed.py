@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tidewater.operators import keyed
+from tidewater.operators.components import connected_components
 
 T0 = dt.datetime(2026, 5, 4, 0, 0, 0)
 
@@ -78,8 +79,7 @@ def test_runs_match_brute_force(spark):
 
 
 def test_connected_components(spark):
-    edges = spark.createDataFrame(
-        [("k1", "e1"), ("k2", "e1"), ("k2", "e2"), ("k3", "e2"), ("k4", "e4"), ("k5", "e5"), ("k5", "e4")], "k string, e string"
-    )
-    got = {r.k: r.component_id for r in keyed.connected_components(spark, edges, "k", "e").collect()}
-    assert got == {"k1": "k1", "k2": "k1", "k3": "k1", "k4": "k4", "k5": "k4"}
+    edges = [(1, 2), (2, 3), (9, 8), (4, 4), (None, 5), *((n, n + 1) for n in range(100, 140))]
+    got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    want = {1: 1, 2: 1, 3: 1, 8: 8, 9: 8} | {n: 100 for n in range(100, 141)}
+    assert sorted(map(tuple, got)) == sorted(want.items())

@@ -18,6 +18,7 @@ def test_validation_reasons(spark):
         (11, '{"email": "\\u00e9", "firstName": " ", "lastName": ""}'),
         (12, "email=a"),
         (13, '{"email": "a", "firstName": ["b"], "lastName": "c"}'),
+        *((20 + i, '{"email": "a", "firstName": "b", "lastName": "c"}' + tail) for i, tail in enumerate(("] junk", "} junk", ", {}", ', "y": 1', "] , [", " \n"))),
     ]
     df = spark.createDataFrame(rows, "request_id long, json string")
     with R.duplicate_members_last_wins(spark):
@@ -26,7 +27,8 @@ def test_validation_reasons(spark):
     assert out[2].reason == "missing_field"
     assert out[3].reason == "missing_field"
     assert out[4].reason == "wrong_type" and out[4].email is None
-    assert [out[i].reason for i in (5, 6, 7, 8, 9, 12)] == ["not_json"] * 6
+    assert [out[i].reason for i in (5, 6, 7, 8, 9, 12, 20, 21, 22, 23, 24)] == ["not_json"] * 11
+    assert out[25].reason is None
     assert out[10].reason is None and out[10].email == "y"
     assert out[11].reason is None and (out[11].email, out[11].firstName) == ("é", " ")
     assert out[13].reason == "wrong_type"
@@ -43,5 +45,5 @@ def test_message_keys(spark):
 
 def test_blocked_row_number(spark):
     df = spark.createDataFrame([("t", i * 7) for i in range(50)] + [("u", 3)], "g string, o long")
-    out = R.blocked_row_number(df, ["g"], "o", block=16).collect()
+    out = R.blocked_row_number(df, ["g"], ["o"], block=16).collect()
     assert sorted((r.g, r.o, r.seq) for r in out) == [("t", i * 7, i + 1) for i in range(50)] + [("u", 3, 1)]

@@ -53,15 +53,19 @@ def decode_by_header(
 
     Adds ``schema_id`` (bytes 2-5 when the value has 5 or more bytes),
     ``status`` (tombstone, rejected or decoded), ``reason`` (short_frame,
-    bad_magic, unknown_schema or malformed; the first failing check) and one
-    column per field.  Fields are NULL unless the value decoded; a field the
+    bad_magic, unknown_schema, unsupported_schema or malformed; the first failing
+    check) and one column per field.  Fields are NULL unless the value decoded; a field the
     writer schema lacks is NULL.
     """
     fields = dict(fields if fields is not None else SIGNUP_FIELDS)
     sid = f"{prefix}schema_id"
     with_id = df.withColumn(sid, wire.header_schema_id(F.col(value)))
-    schemas = registry.value_schemas()
-    decoded = decode(with_id, value, 6, schemas, selector=sid, outputs=fields).result(
+    layouts = registry.layouts()
+    layout = F.lit(-1)
+    for number, (_, ids) in enumerate(layouts):
+        layout = F.when(F.col(sid).isin(ids), number).otherwise(layout)
+    schemas = {number: avro for number, (avro, _) in enumerate(layouts)} or {-2: STRING_SCHEMA}
+    decoded = decode(with_id.withColumn("__layout", layout), value, 6, schemas, selector="__layout", outputs=fields).result(
         ok_name="__datum_ok", prefix=prefix
     )
     v = F.col(value)
@@ -71,13 +75,14 @@ def decode_by_header(
         .when(F.octet_length(v) < 5, "short_frame")
         .when(~wire.has_magic(v), "bad_magic")
         .when(~registered, "unknown_schema")
+        .when(F.col("__layout") < 0, "unsupported_schema")
         .when(~F.col("__datum_ok"), "malformed")
     )
     status = F.when(v.isNull(), "tombstone").when(reason.isNotNull(), "rejected").otherwise("decoded")
     out = decoded.withColumn(f"{prefix}reason", reason).withColumn(f"{prefix}status", status)
     ok = F.col(f"{prefix}status") == "decoded"
     out = out.withColumns({f"{prefix}{name}": F.when(ok, F.col(f"{prefix}{name}")) for name in fields})
-    return out.drop("__datum_ok")
+    return out.drop("__datum_ok", "__layout")
 
 
 def decode_key(df: DataFrame, registry: Registry, key: str = "key") -> DataFrame:

@@ -42,7 +42,10 @@ def parse_records(df: DataFrame, json_col: str = "json", fields: tuple[str, ...]
     """Add ``parsed`` and one string column per field, plus the check
     ``reason`` (not_json, missing_field, wrong_type or NULL when valid).
 
-    Strict JSON: one object with nothing but white space after it.  A
+    Strict JSON: one object with nothing but white space after it.  The parser
+    stops at the end of the first value, so the text must also parse as the only
+    element of an array and as a member of an object, which no text after the
+    object survives.  A
     member that is absent, null or not a string gives a NULL field.
     Build the result inside :func:`duplicate_members_last_wins` so repeated
     member names resolve to their last value.
@@ -50,9 +53,10 @@ def parse_records(df: DataFrame, json_col: str = "json", fields: tuple[str, ...]
     text = F.col(json_col)
     parsed = df.withColumn("__json_v", F.try_parse_json(text)).withColumn(
         "__json_w", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    )
+    ).withColumn("__json_m", F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))))
     is_object = (
         F.col("__json_v").isNotNull()
+        & F.col("__json_m").isNotNull()
         & F.expr("startswith(schema_of_variant(__json_v), 'OBJECT')")
         & (F.expr("array_size(try_variant_get(__json_w, '$', 'array<variant>'))") == 1)
     )
@@ -75,7 +79,7 @@ def parse_records(df: DataFrame, json_col: str = "json", fields: tuple[str, ...]
             for f in fields
         }
     )
-    return out.drop("__json_v", "__json_w")
+    return out.drop("__json_v", "__json_w", "__json_m")
 
 
 def split_valid(df: DataFrame, json_col: str = "json") -> tuple[DataFrame, DataFrame]:
@@ -107,17 +111,18 @@ def encode_key(key: Column, schema_id: int = 3) -> Column:
     return wire.framed(schema_id, wire.avro_string(key))
 
 
-def blocked_row_number(df: DataFrame, group: list[str], order: str, block: int = 1 << 20) -> DataFrame:
-    """Add ``seq``: 1, 2, ... per ``group`` in ``order`` (a unique integer column).
+def blocked_row_number(df: DataFrame, group: list[str], order: list[str], block: int = 1 << 20) -> DataFrame:
+    """Add ``seq``: 1, 2, ... per ``group`` in ``order`` (unique together, the last an integer).
 
-    Rows are numbered inside (group, block of ``order`` values) windows, and
+    Rows are numbered inside (group, block of the last ``order`` values) windows, and
     each block is offset by the row count of the group's earlier blocks, a
     small per-block table, so no window partition holds a whole group.
     """
-    b = df.withColumn("__blk", F.floor(F.col(order) / block))
-    counts = b.groupBy(*group, "__blk").agg(F.count(F.lit(1)).alias("__n"))
-    wg = Window.partitionBy(*group).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    b = df.withColumn("__blk", F.floor(F.col(order[-1]) / block))
+    blocks = [*order[:-1], "__blk"]
+    counts = b.groupBy(*group, *blocks).agg(F.count(F.lit(1)).alias("__n"))
+    wg = Window.partitionBy(*group).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__base", F.coalesce(F.sum("__n").over(wg), F.lit(0))).drop("__n")
-    wl = Window.partitionBy(*group, "__blk").orderBy(order)
+    wl = Window.partitionBy(*group, *blocks).orderBy(order[-1])
     local = b.withColumn("__r", F.row_number().over(wl))
-    return local.join(offsets, [*group, "__blk"]).withColumn("seq", F.col("__base") + F.col("__r")).drop("__blk", "__r", "__base")
+    return local.join(offsets, [*group, *blocks]).withColumn("seq", F.col("__base") + F.col("__r")).drop("__blk", "__r", "__base")

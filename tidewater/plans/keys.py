@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import keyed
+from tidewater.operators.components import connected_components
 from tidewater.plans.decoded import decoded_log, email_key
 
 
@@ -130,7 +131,11 @@ def linked_account_components(spark: SparkSession, root: str) -> DataFrame:
     cluster (least key) and the cluster's key and email counts."""
     df = _keyed(spark, root, ["email"], decoded_email=True)
     edges = df.select("msg_key", email_key(F.col("email")).alias("email_key")).distinct()
-    comp = keyed.connected_components(spark, edges, "msg_key", "email_key")
+    # Keys sort before emails, so the smallest node of a component is its least key.
+    nodes = edges.select(F.concat(F.lit("k:"), "msg_key").alias("a"), F.concat(F.lit("m:"), "email_key").alias("b"))
+    comp = connected_components(nodes).where(F.col("node").startswith("k:")).select(
+        F.substring("node", 3, 1 << 30).alias("msg_key"), F.substring("component", 3, 1 << 30).alias("component_id")
+    )
     sizes_keys = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_keys"))
     sizes_emails = (
         edges.join(comp, "msg_key").select("component_id", "email_key").distinct()

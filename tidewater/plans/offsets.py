@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from tidewater.operators import messages as M
 from tidewater.operators.decoding import decode_by_header, decode_key
 from tidewater.sources.registry import load_registry
-from tidewater.sources.tables import fresh_dir, read_table
+from tidewater.sources.tables import fresh_dir, read_table, stored
+from tidewater.streaming.sinks import path_exists
 
 TRIPLE = ["group_id", "topic", "partition"]
 
@@ -38,7 +39,7 @@ def committed_offsets_latest(spark: SparkSession, root: str) -> DataFrame:
     partition, flagging partitions the topic does not have."""
     cur = latest_commits(read_table(spark, root, "offset_commits"))
     parts = _partitions(read_table(spark, root, "topic_messages")).withColumn("known_partition", F.lit(True))
-    out = cur.join(F.broadcast(parts), ["topic", "partition"], "left")
+    out = cur.join(parts, ["topic", "partition"], "left")
     return out.select(*TRIPLE, "next_offset", "committed_at", "commits", F.coalesce("known_partition", F.lit(False)).alias("known_partition"))
 
 
@@ -46,35 +47,18 @@ def consumer_group_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per group and topic partition: committed offset, end offset and the
     number of messages at or above the committed offset.
 
-    Lag is counted from a per-partition histogram of offsets: messages are
-    reduced to (partition, offset block) counts with exact per-offset detail
-    only inside each group's own block, so the message log is scanned once
-    and never joined row by row against the groups.
+    The positions of all groups cut a partition into stretches.  Messages are
+    counted per stretch in one scan of the log, and a group's lag is the sum of the
+    stretches from its position on.
     """
     cur = latest_commits(read_table(spark, root, "offset_commits")).select(*TRIPLE, F.col("next_offset").alias("committed_offset"))
-    log = M.distinct_messages(read_table(spark, root, "topic_messages").select("topic", "partition", "offset"))
-    block = M.OFFSET_BLOCK
-    blocks = log.groupBy("topic", "partition", F.floor(F.col("offset") / block).alias("blk")).agg(
-        F.count(F.lit(1)).alias("n"), F.max("offset").alias("hi")
-    )
-    w = Window.partitionBy("topic", "partition").orderBy(F.col("blk").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    suffix = blocks.withColumn("after", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    ends = blocks.groupBy("topic", "partition").agg((F.max("hi") + 1).alias("end_offset"))
-    g = cur.join(F.broadcast(ends), ["topic", "partition"]).withColumn("blk", F.floor(F.col("committed_offset") / block))
-    # Messages in the group's own block at or above its position.
-    within = log.withColumn("blk", F.floor(F.col("offset") / block)).join(
-        g.select("topic", "partition", "blk", "committed_offset", "group_id"), ["topic", "partition", "blk"]
-    ).where(F.col("offset") >= F.col("committed_offset")).groupBy(*TRIPLE).agg(F.count(F.lit(1)).alias("in_block"))
-    later = g.join(suffix.select("topic", "partition", "blk", "after"), ["topic", "partition", "blk"], "left")
-    # A position in an empty block: everything in later blocks counts.
-    later_any = g.join(
-        blocks.select("topic", "partition", F.col("blk").alias("b2"), "n"), ["topic", "partition"]
-    ).where(F.col("b2") > F.col("blk")).groupBy(*TRIPLE).agg(F.sum("n").alias("after_any"))
-    out = g.join(later_any, TRIPLE, "left").join(within, TRIPLE, "left")
-    del later
-    return out.select(
-        *TRIPLE, "committed_offset", "end_offset",
-        (F.coalesce("after_any", F.lit(0)) + F.coalesce("in_block", F.lit(0))).cast("bigint").alias("lag_messages"),
+    marks = cur.groupBy("topic", "partition").agg(F.collect_set("committed_offset").alias("marks"))
+    log = read_table(spark, root, "topic_messages").select("topic", "partition", "offset").distinct()
+    stretch = F.size(F.filter("marks", lambda mark: mark <= F.col("offset"))).alias("stretch")
+    counted = log.join(marks, ["topic", "partition"]).groupBy("topic", "partition", stretch).agg(F.count("*").alias("n"), F.max("offset").alias("last"))
+    lag = F.sum(F.when(F.col("last") >= F.col("committed_offset"), F.col("n")).otherwise(0))
+    return cur.join(counted, ["topic", "partition"]).groupBy(*TRIPLE, "committed_offset").agg(
+        (F.max("last") + 1).alias("end_offset"), lag.alias("lag_messages")
     )
 
 
@@ -87,20 +71,35 @@ def offset_reset_audit(spark: SparkSession, root: str) -> DataFrame:
     return back.select(*TRIPLE, "committed_at", "previous_offset", "next_offset", (F.col("previous_offset") - F.col("next_offset")).alias("rewound"))
 
 
-def _positions(commits: DataFrame, log: DataFrame, group: str, topic: str) -> DataFrame:
-    """The group's start offset in every partition of the topic."""
-    parts = log.where(F.col("topic") == topic).groupBy("partition").agg(F.min("offset").alias("lowest"))
-    cur = latest_commits(commits.where((F.col("group_id") == group) & (F.col("topic") == topic))).select("partition", "next_offset")
-    return parts.join(cur, "partition", "left").select("partition", F.coalesce("next_offset", "lowest").alias("position"))
+def _commits(spark: SparkSession, root: str, commit_log: str | None) -> DataFrame:
+    """The exported commits and those that this module's jobs have added to ``commit_log``."""
+    commits = read_table(spark, root, "offset_commits").select(*TRIPLE, "next_offset", "committed_at", "metadata")
+    if commit_log is None or not path_exists(spark, commit_log):
+        return commits
+    return commits.unionByName(spark.read.schema(commits.schema).parquet(commit_log))
+
+
+def unseen(spark: SparkSession, root: str, group: str, topic: str, commit_log: str | None = None) -> DataFrame:
+    """Log rows of ``topic`` at or above the group's position in their partition.
+
+    A partition without commits is read from its start.  Positions are one per
+    partition, so they go into the filter itself, which the scan uses to skip data.
+    """
+    log = read_table(spark, root, "topic_messages").where(F.col("topic") == topic)
+    mine = _commits(spark, root, commit_log).where((F.col("group_id") == group) & (F.col("topic") == topic))
+    positions = {r["partition"]: r["next_offset"] for r in latest_commits(mine).select("partition", "next_offset").collect()}
+    if not positions:
+        return log
+    wanted = ~F.col("partition").isin(list(positions))
+    for partition, position in positions.items():
+        wanted = wanted | ((F.col("partition") == partition) & (F.col("offset") >= position))
+    return log.where(wanted)
 
 
-def consume(spark: SparkSession, root: str, group: str, topic: str) -> DataFrame:
-    """Every message of ``topic`` the group has not yet seen: offset at or
-    above its position (a partition without commits starts at its lowest)."""
-    log = read_table(spark, root, "topic_messages")
-    pos = _positions(read_table(spark, root, "offset_commits"), log, group, topic)
-    msgs = M.distinct_messages(log.where(F.col("topic") == topic).select("partition", "offset", "key", "value", "timestamp"))
-    return msgs.join(F.broadcast(pos), "partition").where(F.col("offset") >= F.col("position")).drop("position")
+def consume(spark: SparkSession, root: str, group: str, topic: str, commit_log: str | None = None) -> DataFrame:
+    """Every message of ``topic`` the group has not yet seen, once."""
+    rows = unseen(spark, root, group, topic, commit_log)
+    return M.distinct_messages(rows.select("partition", "offset", "key", "value", "timestamp"))
 
 
 def commits_for(consumed: DataFrame, group: str, topic: str) -> DataFrame:
@@ -113,34 +112,28 @@ def commits_for(consumed: DataFrame, group: str, topic: str) -> DataFrame:
 
 
 def group_consume(spark: SparkSession, root: str, group: str = "crm-sync", topic: str = "account-requests", commit_log: str | None = None) -> DataFrame:
-    """Return every message the group has not seen on the topic, then append
-    the commits that advance it past them to ``commit_log`` (a fresh folder
-    under the shared root by default; pass the group's commit log to make a
-    second run return nothing new)."""
-    out = consume(spark, root, group, topic)
-    target = commit_log or fresh_dir(spark, "offset-commits")
-    kept = out.select("partition", "offset", "key", "value", "timestamp")
-    path = fresh_dir(spark, "consumed")
-    kept.write.parquet(path)
-    result = spark.read.parquet(path)
-    commits_for(result, group, topic).write.mode("append").parquet(target)
+    """Return every message the group has not seen on the topic, then commit past them.
+
+    Commits are appended to ``commit_log`` and count from the next call with the
+    same one on; by default they go to a fresh folder under the shared root.
+    """
+    unread = consume(spark, root, group, topic, commit_log)
+    result = stored(unread.select("partition", "offset", "key", "value", "timestamp"), "consumed")
+    commits_for(result, group, topic).write.mode("append").parquet(commit_log or fresh_dir(spark, "offset-commits"))
     return result
 
 
 def group_poll_one(spark: SparkSession, root: str, group: str = "default-consumer-group", topic: str = "account-requests", commit_log: str | None = None) -> DataFrame:
-    """Poll one message for the group from its position, decode key and value
-    by their own schema ids, and commit past it when the poll succeeded."""
-    log = read_table(spark, root, "topic_messages")
+    """Poll one message for the group from where it left off, decode key and value
+    by their own schema ids, and commit past it when the poll succeeded.
+
+    Pass the same ``commit_log`` again to get the next message.
+    """
     reg = load_registry(read_table(spark, root, "schema_versions"))
-    pos = _positions(read_table(spark, root, "offset_commits"), log, group, topic)
-    cand = log.where(F.col("topic") == topic).select("partition", "offset", "key", "value").join(F.broadcast(pos), "partition")
-    first = cand.where(F.col("offset") >= F.col("position")).orderBy("partition", "offset").limit(1)
+    first = unseen(spark, root, group, topic, commit_log).select("partition", "offset", "key", "value").orderBy("partition", "offset").limit(1)
     dec = decode_key(decode_by_header(first, reg, fields={f: T.StringType() for f in ("email", "firstName", "lastName")}), reg)
     ok = (F.col("status") == "decoded") & (F.col("key").isNull() | (F.col("key_format") == "avro"))
-    polled = dec.where(ok).select("partition", "offset", "msg_key", "email", "firstName", "lastName")
-    path = fresh_dir(spark, "polled")
-    polled.write.parquet(path)
-    result = spark.read.parquet(path)
+    result = stored(dec.where(ok).select("partition", "offset", "msg_key", "email", "firstName", "lastName"), "polled")
     commits_for(result, group, topic).write.mode("append").parquet(commit_log or fresh_dir(spark, "offset-commits"))
     return result
 

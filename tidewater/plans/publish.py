@@ -67,7 +67,7 @@ def _outcomes(spark: SparkSession, root: str) -> DataFrame:
     subjects = read_table(spark, root, "schema_versions").select("subject").distinct()
     req = _requests(spark, root)
     known = req.join(
-        F.broadcast(subjects.select(F.col("subject").alias("__subject"))),
+        subjects.select(F.col("subject").alias("__subject")),
         F.concat(F.col("topic"), F.lit(VALUE_SUBJECT_SUFFIX)) == F.col("__subject"),
         "left",
     ).withColumn("__known", F.col("__subject").isNotNull()).drop("__subject")
@@ -103,11 +103,11 @@ def signup_bulk_publish(spark: SparkSession, root: str, target: str | None = Non
     ok = F.col("outcome") == "published"
     keyed = R.with_message_key(out.where(ok))
     keyed = materialize(spark, keyed.select("request_id", "topic", "msg_key", *R.RECORD_FIELDS), "publish-keys")
-    placed = keyed.join(F.broadcast(parts), "topic", "left").withColumn(
+    placed = keyed.join(parts, "topic", "left").withColumn(
         "partition",
         F.element_at("__parts", (F.pmod(F.xxhash64("msg_key"), F.size("__parts")) + 1).cast("int")),
     )
-    seq = R.blocked_row_number(placed, ["topic", "partition"], "request_id")
+    seq = R.blocked_row_number(placed, ["topic", "partition"], ["request_id"])
     pub = seq.join(ends, ["topic", "partition"], "left").withColumn(
         "offset", F.coalesce(F.col("__end"), F.lit(-1)) + F.col("seq")
     )
@@ -120,18 +120,17 @@ def signup_bulk_publish(spark: SparkSession, root: str, target: str | None = Non
     )
     messages.write.mode("append").parquet(target or fresh_dir(spark, "published-messages"))
     published = pub.select(
-        "request_id", F.lit("published").alias("status"), F.lit(None).cast("string").alias("reason"),
+        "request_id", "topic", F.lit("published").alias("status"), F.lit(None).cast("string").alias("reason"),
         F.col("msg_key").alias("key"), F.col("partition").cast("int"), F.col("offset").cast("bigint"),
         F.hex("__key").alias("key_hex"), F.hex("__value").alias("value_hex"),
     )
     rejected = out.where(~ok).select(
-        "request_id", F.lit("rejected").alias("status"), F.col("outcome").alias("reason"),
+        "request_id", "topic", F.lit("rejected").alias("status"), F.col("outcome").alias("reason"),
         F.lit(None).cast("string").alias("key"), F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("offset"), F.lit(None).cast("string").alias("key_hex"),
         F.lit(None).cast("string").alias("value_hex"),
     )
-    req_topics = _requests(spark, root).select("request_id", "topic")
-    return published.unionByName(rejected).join(req_topics, "request_id").select(
+    return published.unionByName(rejected).select(
         "request_id", "topic", "status", "reason", "key", "partition", "offset", "key_hex", "value_hex"
     )
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.avro_schema import SchemaError, parse_schema, same_schema_text
+from tidewater.functions.avro_schema import SchemaError, parse_schema
 from tidewater.operators.schemas import can_read
-from tidewater.sources.registry import MAX_SCHEMAS, RegistryError, latest_schemas, versions_in_order
+from tidewater.sources.registry import RegistryError, latest_schemas, versions_in_order
 from tidewater.sources.tables import fresh_dir, read_table
 
 
@@ -19,13 +21,7 @@ def latest_schema(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _registry_rows(df: DataFrame, columns: list[str]) -> list:
-    rows = df.select(*columns).limit(MAX_SCHEMAS + 1).collect()
-    if len(rows) > MAX_SCHEMAS:
-        raise RegistryError(f"registry holds more than {MAX_SCHEMAS} rows")
-    return rows
-
-
+@F.udf(T.BooleanType())
 def _compatible(reader: str | None, writer: str | None) -> bool:
     try:
         return can_read(parse_schema(reader), parse_schema(writer))
@@ -33,28 +29,23 @@ def _compatible(reader: str | None, writer: str | None) -> bool:
         return False
 
 
-COMPATIBILITY = T.StructType(
-    [
-        T.StructField("subject", T.StringType()),
-        T.StructField("version", T.IntegerType()),
-        T.StructField("previous_version", T.IntegerType()),
-        T.StructField("compatible", T.BooleanType()),
-    ]
-)
+@F.udf(T.StringType())
+def _canonical(text: str | None) -> str | None:
+    """One text for all schema texts that parse to equal JSON values."""
+    try:
+        return json.dumps(json.loads(text), sort_keys=True)
+    except (TypeError, ValueError):
+        return None
 
 
 def schema_compatibility_check(spark: SparkSession, root: str) -> DataFrame:
     """Whether each live Avro version can read data written with the live
     version before it, under Avro schema resolution.
 
-    Spark orders the versions and pairs each with its predecessor; the
-    resolution check itself is schema logic over registry entries (a few per
-    subject, bounded by ``MAX_SCHEMAS``), done like a registry client does.
+    Each version is paired with its predecessor, and the pairs are checked in parallel.
     """
     pairs = versions_in_order(read_table(spark, root, "schema_versions")).where(F.col("previous_version").isNotNull())
-    rows = _registry_rows(pairs, ["subject", "version", "previous_version", "schema_str", "previous_schema_str"])
-    out = [(r.subject, r.version, r.previous_version, _compatible(r.schema_str, r.previous_schema_str)) for r in rows]
-    return spark.createDataFrame(out, COMPATIBILITY)
+    return pairs.select("subject", "version", "previous_version", _compatible("schema_str", "previous_schema_str").alias("compatible"))
 
 
 def register_schema(spark: SparkSession, registry: DataFrame, subject: str, schema_text: str) -> DataFrame:
@@ -66,20 +57,18 @@ def register_schema(spark: SparkSession, registry: DataFrame, subject: str, sche
     registry, else 1 + the highest id.  Returns all registry rows with a
     ``registered`` flag on the added row.
     """
-    rows = _registry_rows(registry, ["subject", "version", "schema_id", "schema_str", "deleted"])
-    same = [r for r in rows if same_schema_text(r.schema_str, schema_text)]
-    old = registry.withColumn("registered", F.lit(False))
-    if any(r.subject == subject and not r.deleted for r in same):
-        return old
-    top_version = max((r.version for r in rows if r.subject == subject), default=0)
-    schema_id = min((r.schema_id for r in same), default=None)
-    if schema_id is None:
-        schema_id = max((r.schema_id for r in rows), default=0) + 1
-    new_row = spark.createDataFrame(
-        [(subject, top_version + 1, schema_id, "AVRO", schema_text, False)],
-        "subject string, version int, schema_id int, schema_type string, schema_str string, deleted boolean",
-    ).select("*", F.current_timestamp().alias("registered_at"), F.lit(True).alias("registered"))
-    return old.unionByName(new_row)
+    same = _canonical("schema_str") == F.lit(json.dumps(json.loads(schema_text), sort_keys=True))
+    mine = F.col("subject") == subject
+    state = registry.select("version", "schema_id", "deleted", mine.alias("mine"), F.coalesce(same, F.lit(False)).alias("same")).agg(
+        F.coalesce(F.bool_or(F.col("mine") & F.col("same") & ~F.col("deleted")), F.lit(False)).alias("known"),
+        (F.coalesce(F.max(F.when(F.col("mine"), F.col("version"))), F.lit(0)) + 1).alias("version"),
+        F.coalesce(F.min(F.when(F.col("same"), F.col("schema_id"))), F.max("schema_id") + 1, F.lit(1)).alias("schema_id"),
+    )
+    added = state.where(~F.col("known")).select(
+        F.lit(subject).alias("subject"), "version", "schema_id", F.lit("AVRO").alias("schema_type"), F.lit(schema_text).alias("schema_str"),
+        F.lit(False).alias("deleted"), F.current_timestamp().alias("registered_at"), F.lit(True).alias("registered"),
+    )
+    return registry.withColumn("registered", F.lit(False)).unionByName(added)
 
 
 def schema_register(

@@ -2,13 +2,19 @@
 crash, header-checked ingest with quarantine, running counts, watermarked
 aggregates, dead-letter republishing and enrichment with review verdicts.
 
-Every job reads the message log as a stream from the earliest offset, runs
-to the end of the available input (``availableNow``) and returns the table
-it wrote.  Each run works in a fresh folder under the shared root.
+Every job reads the message log as a stream from the earliest offset and returns
+the table it wrote.  It keeps the table and its checkpoint in the folder ``work``:
+a run with the same folder goes on where the last one ended, and without one a
+run starts anew under the shared root.  Jobs stop at the end of the input unless a
+``trigger`` says otherwise, and take ``limits`` per micro-batch: files for landed
+messages (``max_files_per_trigger``), offsets for a broker (``kafka_servers`` and
+``max_offsets_per_trigger``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,19 +33,22 @@ from tidewater.streaming import sinks as S
 LINEAGE = ("_topic", "_partition", "_offset")
 IDS = ("topic", "partition", "offset")
 USER_FIELDS = ["email", "firstName", "lastName"]
+Trigger = Mapping[str, object] | None
 
 
 def _stream(spark: SparkSession, root: str, topic: str | None, **limits) -> DataFrame:
     return S.read_topic_stream(spark, table_path(root, "topic_messages"), topic=topic, **limits)
 
 
-def topic_stream_scan(spark: SparkSession, root: str, topic: str = "account-requests", max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_stream_scan(
+    spark: SparkSession, root: str, topic: str = "account-requests", work: str | None = None, trigger: Trigger = None, **limits
+) -> DataFrame:
     """Subscribe to one topic from the earliest offset and land each message's
     envelope once, whatever the repeated deliveries."""
-    base = fresh_dir(spark, "topic-scan")
+    base = work or fresh_dir(spark, "topic-scan")
     table = f"{base}/table"
-    src = _stream(spark, root, topic, max_files_per_trigger=max_files_per_trigger).select(*M.ENVELOPE)
-    S.run_to_end(src, S.append_new(spark, table, IDS), S.checkpoint_path(base, "main", "scan", topic))
+    src = _stream(spark, root, topic, **limits).select(*M.ENVELOPE)
+    S.run_stream(src, S.append_new(spark, table, IDS), S.checkpoint_path(base, "main", "scan", topic), trigger)
     return spark.read.parquet(table)
 
 
@@ -50,6 +59,8 @@ def ingest(
     topic: str = "account-requests",
     ref: str = "main",
     warehouse: str | None = None,
+    trigger: Trigger = None,
+    **limits,
 ) -> DataFrame:
     """Stream a topic from its earliest offset into the user table at ``table``.
 
@@ -61,7 +72,7 @@ def ingest(
     """
     _, _, schema = latest_value_schema(read_table(spark, root, "schema_versions"), f"{topic}-value")
     names = [f["name"] for f in record_fields(schema)]
-    src = _stream(spark, root, topic).select("topic", "partition", "offset", "value")
+    src = _stream(spark, root, topic, **limits).select("topic", "partition", "offset", "value")
     dec = decode_pinned(src, schema)
     rows = dec.select(
         *[F.col(n) for n in names if n in USER_FIELDS],
@@ -70,20 +81,23 @@ def ingest(
     cp = S.checkpoint_path(warehouse or table + "_meta", ref, table.rstrip("/").rsplit("/", 1)[-1], topic)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = S.only_new(spark, batch.distinct(), table, LINEAGE)
-        new.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).withColumn("_ingested_at", F.current_timestamp()).write.mode(
-            "append"
-        ).parquet(table)
+        with S.computed_once(batch) as once:
+            new = S.only_new(spark, once, table, LINEAGE)
+            new.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).withColumn("_ingested_at", F.current_timestamp()).write.mode(
+                "append"
+            ).parquet(table)
 
-    S.run_to_end(rows, sink, cp)
+    S.run_stream(rows, sink, cp, trigger)
     spark.catalog.refreshByPath(table)
     return spark.read.parquet(table)
 
 
-def signup_stream_ingest(spark: SparkSession, root: str, topic: str = "account-requests") -> DataFrame:
-    """Ingest a topic into a fresh user table; plain reads hide the lineage."""
-    table = f"{fresh_dir(spark, 'user-table')}/users"
-    out = ingest(spark, root, table, topic)
+def signup_stream_ingest(
+    spark: SparkSession, root: str, topic: str = "account-requests", work: str | None = None, trigger: Trigger = None, **limits
+) -> DataFrame:
+    """Ingest a topic into a user table; plain reads hide the lineage."""
+    table = f"{work or fresh_dir(spark, 'user-table')}/users"
+    out = ingest(spark, root, table, topic, trigger=trigger, **limits)
     return out.select(*USER_FIELDS)
 
 
@@ -103,7 +117,9 @@ def _resolvable_ids(registry, reader) -> list[int]:
     return [sid for sid, w in registry.avro.items() if can_read(reader, w)]
 
 
-def signup_stream_ingest_resolved(spark: SparkSession, root: str, topic: str = "account-requests") -> DataFrame:
+def signup_stream_ingest_resolved(
+    spark: SparkSession, root: str, topic: str = "account-requests", work: str | None = None, trigger: Trigger = None, **limits
+) -> DataFrame:
     """Ingest decoding each value by its own header and resolving it to the
     subject's latest schema; rejects go to a quarantine table with a reason."""
     sv = read_table(spark, root, "schema_versions")
@@ -111,9 +127,9 @@ def signup_stream_ingest_resolved(spark: SparkSession, root: str, topic: str = "
     _, _, reader = latest_value_schema(sv, f"{topic}-value")
     fields = {f["name"]: SIGNUP_FIELDS.get(f["name"], T.StringType()) for f in record_fields(reader)}
     ok_ids = _resolvable_ids(reg, reader)
-    base = fresh_dir(spark, "resolved-ingest")
+    base = work or fresh_dir(spark, "resolved-ingest")
     table, quarantine = f"{base}/users", f"{base}/quarantine"
-    src = _stream(spark, root, topic).select("topic", "partition", "offset", "timestamp", "value")
+    src = _stream(spark, root, topic, **limits).select("topic", "partition", "offset", "timestamp", "value")
     dec = decode_by_header(src, reg, fields=fields)
     unresolvable = (F.col("status") == "decoded") & ~F.col("schema_id").isin(ok_ids or [-1])
     dec = dec.withColumn("reason", F.when(unresolvable, "unresolvable").otherwise(F.col("reason")))
@@ -129,18 +145,20 @@ def signup_stream_ingest_resolved(spark: SparkSession, root: str, topic: str = "
         S.only_new(spark, bad.distinct(), quarantine, IDS).write.mode("append").parquet(quarantine)
         batch.unpersist()
 
-    S.run_to_end(dec, sink, S.checkpoint_path(base, "main", "users", topic))
+    S.run_stream(dec, sink, S.checkpoint_path(base, "main", "users", topic), trigger)
     return spark.read.parquet(table).select("_partition", "_offset", *fields)
 
 
-def rejected_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def rejected_message_quarantine(
+    spark: SparkSession, root: str, work: str | None = None, trigger: Trigger = None, **limits
+) -> DataFrame:
     """Stream both topics, append every message its own header's schema cannot
     read to a quarantine table with the reason and original bytes, and let
     decoded messages continue to the target table."""
     reg = load_registry(read_table(spark, root, "schema_versions"))
-    base = fresh_dir(spark, "quarantine")
+    base = work or fresh_dir(spark, "quarantine")
     target, quarantine = f"{base}/decoded", f"{base}/quarantine"
-    dec = decode_by_header(_stream(spark, root, None).select("topic", "partition", "offset", "timestamp", "value"), reg)
+    dec = decode_by_header(_stream(spark, root, None, **limits).select("topic", "partition", "offset", "timestamp", "value"), reg)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -150,7 +168,7 @@ def rejected_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
         S.only_new(spark, good.distinct(), target, IDS).write.mode("append").parquet(target)
         batch.unpersist()
 
-    S.run_to_end(dec, sink, S.checkpoint_path(base, "main", "quarantine", "all"))
+    S.run_stream(dec, sink, S.checkpoint_path(base, "main", "quarantine", "all"), trigger)
     if not S.path_exists(spark, quarantine):
         return spark.createDataFrame([], "topic string, partition int, offset bigint, reason string, value binary, timestamp timestamp")
     return spark.read.parquet(quarantine)
@@ -159,19 +177,20 @@ def rejected_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
 COUNTS = "topic string, decoded bigint, tombstones bigint, rejected bigint, messages bigint"
 
 
-def stream_signup_counts_by_topic(spark: SparkSession, root: str) -> DataFrame:
+def stream_signup_counts_by_topic(
+    spark: SparkSession, root: str, work: str | None = None, trigger: Trigger = None, **limits
+) -> DataFrame:
     """Running per-topic counts of decoded, tombstone and rejected messages.
 
-    Repeated deliveries are recognised by offset: offsets rise in landing
-    order, so a row at or below its partition's highest offset seen in an
-    earlier batch is a copy.  The state is one high-water mark per topic
-    partition plus one count row per topic, both written per micro-batch
-    under the batch id; a replayed batch finds its output and is skipped, so
-    a restart never counts twice.  Returns the counts after the last batch.
+    A message counts once in whatever batches its deliveries land.  The job keeps
+    the positions it has counted beside the counts, and looks a batch up only in
+    that batch's own offset ranges.  Both are written per micro-batch under the
+    batch id; a replayed batch finds its output and is skipped, so a restart never
+    counts twice.  Returns the counts after the last batch.
     """
     reg = load_registry(read_table(spark, root, "schema_versions"))
-    base = fresh_dir(spark, "stream-counts")
-    dec = decode_by_header(_stream(spark, root, None).select("topic", "partition", "offset", "value"), reg, fields={})
+    base = work or fresh_dir(spark, "stream-counts")
+    dec = decode_by_header(_stream(spark, root, None, **limits).select("topic", "partition", "offset", "value"), reg, fields={})
     rows = dec.select("topic", "partition", "offset", "status")
 
     def latest(kind: str, before: int) -> DataFrame | None:
@@ -186,13 +205,10 @@ def stream_signup_counts_by_topic(spark: SparkSession, root: str) -> DataFrame:
         done = f"{base}/counts/batch_id={batch_id}"
         if S.path_exists(spark, done):
             return
-        hw = latest("highwater", batch_id)
-        fresh = batch.distinct()
-        if hw is not None:
-            fresh = fresh.join(F.broadcast(hw), ["topic", "partition"], "left").where(
-                F.col("hw").isNull() | (F.col("offset") > F.col("hw"))
-            ).drop("hw")
-        fresh = fresh.persist()
+        with S.computed_once(batch) as once:
+            add(S.only_new(spark, once, f"{base}/counted", IDS, F.col("batch_id") < batch_id), batch_id, done)
+
+    def add(fresh: DataFrame, batch_id: int, done: str) -> None:
         counts = fresh.groupBy("topic").agg(
             F.count_if(F.col("status") == "decoded").alias("decoded"),
             F.count_if(F.col("status") == "tombstone").alias("tombstones"),
@@ -204,27 +220,25 @@ def stream_signup_counts_by_topic(spark: SparkSession, root: str) -> DataFrame:
                 *[F.sum(c).alias(c) for c in ("decoded", "tombstones", "rejected")]
             )
         counts = counts.withColumn("messages", F.col("decoded") + F.col("tombstones") + F.col("rejected"))
-        marks = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("hw"))
-        if hw is not None:
-            marks = marks.unionByName(hw).groupBy("topic", "partition").agg(F.max("hw").alias("hw"))
-        marks.write.mode("overwrite").parquet(f"{base}/highwater/batch_id={batch_id}")
+        fresh.select(*IDS).write.mode("overwrite").parquet(f"{base}/counted/batch_id={batch_id}")
         counts.select("topic", *[F.col(c).cast("bigint") for c in ("decoded", "tombstones", "rejected", "messages")]).write.mode(
             "overwrite"
         ).parquet(done)
-        fresh.unpersist()
 
-    S.run_to_end(rows, sink, f"{base}/_checkpoint")
+    S.run_stream(rows, sink, f"{base}/_checkpoint", trigger)
     final = latest("counts", 1 << 62)
     return final if final is not None else spark.createDataFrame([], COUNTS)
 
 
-def watermarked_hourly_counts(spark: SparkSession, root: str, delay: str = "1 hour") -> DataFrame:
+def watermarked_hourly_counts(
+    spark: SparkSession, root: str, delay: str = "1 hour", work: str | None = None, trigger: Trigger = None, **limits
+) -> DataFrame:
     """Hourly non-tombstone message counts per topic with a one-hour event-time
     watermark: a window is emitted once the watermark passes its end, and
     messages arriving after that are dropped.  Repeated deliveries inside the
     watermark are dropped first."""
-    base = fresh_dir(spark, "hourly-counts")
-    src = _stream(spark, root, None).where(F.col("value").isNotNull()).select("topic", "partition", "offset", "timestamp")
+    base = work or fresh_dir(spark, "hourly-counts")
+    src = _stream(spark, root, None, **limits).where(F.col("value").isNotNull()).select("topic", "partition", "offset", "timestamp")
     agg = (
         src.withWatermark("timestamp", delay)
         .dropDuplicatesWithinWatermark(list(IDS))
@@ -241,21 +255,19 @@ def watermarked_hourly_counts(spark: SparkSession, root: str, delay: str = "1 ho
     return spark.read.schema("topic string, window_start timestamp, window_end timestamp, signups bigint").parquet(out)
 
 
-def stream_dedup_within_watermark(spark: SparkSession, root: str, delay: str = "1 hour") -> DataFrame:
-    """The message stream without repeated deliveries, deduplicated by
-    (topic, partition, offset) with state bounded by a one-hour event-time
-    watermark instead of kept forever."""
-    base = fresh_dir(spark, "dedup-stream")
-    src = _stream(spark, root, None).select(*M.ENVELOPE)
-    dedup = src.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(IDS))
-    out = f"{base}/table"
-    q = (
-        dedup.writeStream.format("parquet").outputMode("append").option("path", out)
-        .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    schema = spark.read.parquet(table_path(root, "topic_messages")).select(*M.ENVELOPE).schema
-    return spark.read.schema(schema).parquet(out)
+def stream_dedup_within_watermark(
+    spark: SparkSession, root: str, work: str | None = None, trigger: Trigger = None, **limits
+) -> DataFrame:
+    """The message stream without repeated deliveries, whenever they land.
+
+    Deduplication under a watermark would also drop first deliveries that are older
+    than it.  This job keeps no state in memory instead: it looks each batch up in the
+    table it has written, in the batch's own offset ranges only.
+    """
+    table = f"{work or fresh_dir(spark, 'dedup-stream')}/table"
+    src = _stream(spark, root, None, **limits).select(*M.ENVELOPE)
+    S.run_stream(src, S.append_new(spark, table, IDS), f"{table}_checkpoint", trigger)
+    return spark.read.schema(src.schema).parquet(table)
 
 
 def current_reviews(reviews: DataFrame) -> DataFrame:
@@ -268,18 +280,20 @@ def current_reviews(reviews: DataFrame) -> DataFrame:
     return best.select("msg_key", F.lower(trim_ws(F.col("b.verdict"))).alias("verdict"), F.col("b.reviewed_at").alias("reviewed_at"))
 
 
-def reviewed_signups_enriched(spark: SparkSession, root: str) -> DataFrame:
+def reviewed_signups_enriched(
+    spark: SparkSession, root: str, work: str | None = None, trigger: Trigger = None, **limits
+) -> DataFrame:
     """Decoded signups of both topics, streamed and joined to the current
     review of their key (a static table)."""
     reg = load_registry(read_table(spark, root, "schema_versions"))
     reviews = current_reviews(read_table(spark, root, "account_reviews"))
-    base = fresh_dir(spark, "enriched")
+    base = work or fresh_dir(spark, "enriched")
     table = f"{base}/table"
-    src = _stream(spark, root, None).select("topic", "partition", "offset", "key", "value")
+    src = _stream(spark, root, None, **limits).select("topic", "partition", "offset", "key", "value")
     dec = decode_key(decode_by_header(src, reg, fields={"email": T.StringType()}), reg)
     used = dec.where((F.col("status") == "decoded") & (F.col("key_format") == "avro"))
     joined = used.join(reviews, "msg_key").select("topic", "partition", "offset", "msg_key", "email", "verdict", "reviewed_at")
-    S.run_to_end(joined, S.append_new(spark, table, IDS), f"{base}/_checkpoint")
+    S.run_stream(joined, S.append_new(spark, table, IDS), f"{base}/_checkpoint", trigger)
     if not S.path_exists(spark, table):
         return spark.createDataFrame([], "topic string, partition int, offset bigint, msg_key string, email string, verdict string, reviewed_at timestamp")
     return spark.read.parquet(table)
@@ -288,7 +302,9 @@ def reviewed_signups_enriched(spark: SparkSession, root: str) -> DataFrame:
 DLQ_SUFFIX = "-dlq"
 
 
-def dead_letter_republish(spark: SparkSession, root: str) -> DataFrame:
+def dead_letter_republish(
+    spark: SparkSession, root: str, work: str | None = None, trigger: Trigger = None, **limits
+) -> DataFrame:
     """Republish every message that header-checked decoding rejects to the
     dead-letter topic of its source topic (partition 0), with the reason and
     the source position as headers.
@@ -298,26 +314,28 @@ def dead_letter_republish(spark: SparkSession, root: str) -> DataFrame:
     topic already holds is not republished, so a restart repeats nothing.
     """
     reg = load_registry(read_table(spark, root, "schema_versions"))
-    base = fresh_dir(spark, "dead-letter")
+    base = work or fresh_dir(spark, "dead-letter")
     dlq = f"{base}/topic"
-    src = _stream(spark, root, None).select("topic", "partition", "offset", "key", "value")
+    src = _stream(spark, root, None, **limits).select("topic", "partition", "offset", "key", "value")
     dec = decode_by_header(src, reg, fields={}).where(F.col("status") == "rejected").select(
         "topic", "partition", "offset", "key", "value", "reason"
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rej = batch.distinct().select(
+        with S.computed_once(batch) as once:
+            append(once)
+
+    def append(once: DataFrame) -> None:
+        rej = once.select(
             F.concat("topic", F.lit(DLQ_SUFFIX)).alias("dlq_topic"), F.col("topic").alias("source_topic"),
             F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key", "value", "reason",
         )
         if S.path_exists(spark, dlq):
-            held = spark.read.parquet(dlq).select("source_topic", "source_partition", "source_offset")
-            rej = rej.join(held, ["source_topic", "source_partition", "source_offset"], "left_anti")
+            rej = S.only_new(spark, rej, dlq, ("source_topic", "source_partition", "source_offset"))
             ends = spark.read.parquet(dlq).groupBy(F.col("topic").alias("dlq_topic")).agg(F.max("offset").alias("end"))
         else:
             ends = spark.createDataFrame([], "dlq_topic string, end bigint")
-        ordered = rej.withColumn("_pos", F.col("source_partition").cast("bigint") * F.lit(1 << 40) + F.col("source_offset"))
-        numbered = R.blocked_row_number(ordered, ["dlq_topic"], "_pos").join(ends, "dlq_topic", "left")
+        numbered = R.blocked_row_number(rej, ["dlq_topic"], ["source_partition", "source_offset"]).join(ends, "dlq_topic", "left")
         out = numbered.select(
             "key", "value", F.col("dlq_topic").alias("topic"), F.lit(0).alias("partition"),
             (F.coalesce("end", F.lit(-1)) + F.col("seq")).alias("offset"), F.current_timestamp().alias("timestamp"),
@@ -332,7 +350,7 @@ def dead_letter_republish(spark: SparkSession, root: str) -> DataFrame:
         )
         out.write.mode("append").parquet(dlq)
 
-    S.run_to_end(dec, sink, f"{base}/_checkpoint")
+    S.run_stream(dec, sink, f"{base}/_checkpoint", trigger)
     if not S.path_exists(spark, dlq):
         return spark.createDataFrame(
             [], "dlq_topic string, dlq_partition int, dlq_offset bigint, source_topic string, source_partition int, source_offset bigint, reason string, key binary, value binary"

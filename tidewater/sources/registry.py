@@ -4,22 +4,21 @@ The registry export has one row per (subject, version) with the schema's
 global id, type and text.  It is configuration-sized: a handful of subjects
 with a few versions each.  Jobs that generate decoding expressions read the
 distinct schemas to the driver once, like a client fetching schemas from a
-registry service, and refuse registries above ``MAX_SCHEMAS`` entries.
+registry service.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.avro_decode import compile_schema
 from tidewater.functions.avro_schema import SchemaError, is_string_schema, parse_schema
 
-MAX_SCHEMAS = 10_000
-
-
 class RegistryError(LookupError):
     """Raised when a subject has no usable schema."""
 
@@ -42,9 +41,20 @@ class Registry:
         """Ids whose schema is the bare Avro string schema (message keys)."""
         return sorted(i for i, t in self.texts.items() if self.types.get(i) == "AVRO" and is_string_schema(t))
 
-    def value_schemas(self) -> dict[int, Any]:
-        """Parsed Avro schemas by id; ids with non-Avro or unparseable texts are left out."""
-        return dict(self.avro)
+    def layouts(self) -> list[tuple[Any, list[int]]]:
+        """Each distinct Avro schema that the expression decoder reads, with its ids.
+
+        Left out are texts that are no Avro schema and schemas with arrays, maps or
+        recursion; messages under those ids don't decode, and others are not affected.
+        """
+        found: dict[str, tuple[Any, list[int]]] = {}
+        for sid, avro in sorted(self.avro.items()):
+            try:
+                compile_schema(avro)
+            except (SchemaError, RecursionError):
+                continue
+            found.setdefault(json.dumps(avro, sort_keys=True), (avro, []))[1].append(sid)
+        return list(found.values())
 
 
 def load_registry(schema_versions: DataFrame) -> Registry:
@@ -57,11 +67,8 @@ def load_registry(schema_versions: DataFrame) -> Registry:
         schema_versions.select("schema_id", "schema_type", "schema_str")
         .where(F.col("schema_id").isNotNull())
         .distinct()
-        .limit(MAX_SCHEMAS + 1)
         .collect()
     )
-    if len(rows) > MAX_SCHEMAS:
-        raise RegistryError(f"registry holds more than {MAX_SCHEMAS} schemas")
     reg = Registry()
     for r in sorted(rows, key=lambda r: (r.schema_id, r.schema_str or "")):
         sid = int(r.schema_id)

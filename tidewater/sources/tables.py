@@ -10,6 +10,7 @@ runs never collide and nothing outside that folder is ever removed.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,23 +26,22 @@ def table_path(root: str, name: str) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints, else the warehouse."""
-    for key in ("spark.checkpoint.dir",):
-        value = spark.conf.get(key, None)
-        if value:
-            return value
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if sc_dir:
-        return sc_dir
+    """The folder that all executors share: the session's ``spark.checkpoint.dir``.
+
+    Where none is set, the SQL warehouse serves on a single machine; a cluster has
+    to name one, as a path on the driver's own disk is lost on the executors.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
-    root = shared_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return f"{root.rstrip('/')}/tidewater/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark).rstrip('/')}/tidewater/{purpose}-{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

@@ -10,7 +10,8 @@ batch's own offset ranges so the check reads a sliver of the table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import contextlib
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +76,8 @@ def batch_ranges(batch: DataFrame, topic: str, partition: str, offset: str) -> l
     return batch.groupBy(topic, partition).agg(F.min(offset).alias("lo"), F.max(offset).alias("hi")).collect()
 
 
-def only_new(spark: SparkSession, batch: DataFrame, table: str, ids: tuple[str, str, str] = ("_topic", "_partition", "_offset")) -> DataFrame:
-    """Rows of ``batch`` whose lineage the table at ``table`` does not hold yet."""
+def only_new(spark: SparkSession, batch: DataFrame, table: str, ids: tuple[str, str, str] = ("_topic", "_partition", "_offset"), among: Column | None = None) -> DataFrame:
+    """Rows of ``batch`` whose lineage the table at ``table`` does not hold yet, in its rows ``among`` or in all."""
     if not path_exists(spark, table):
         return batch
     t, p, o = ids
@@ -87,26 +88,39 @@ def only_new(spark: SparkSession, batch: DataFrame, table: str, ids: tuple[str,
     for r in ranges:
         c = (F.col(t) == r[t]) & (F.col(p) == r[p]) & F.col(o).between(r["lo"], r["hi"])
         cond = c if cond is None else cond | c
-    held = spark.read.parquet(table).select(t, p, o).where(cond)
-    return batch.join(held, [t, p, o], "left_anti")
+    held = spark.read.parquet(table).where(cond if among is None else cond & among).select(t, p, o)
+    return batch.join(held, [t, p, o], "left_anti").select(batch.columns)
+
+
+@contextlib.contextmanager
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch that is read several times, without its repeated rows."""
+    rows = batch.distinct().persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def append_new(spark: SparkSession, table: str, ids: tuple[str, str, str] = ("_topic", "_partition", "_offset")) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending rows not yet in the table, once each."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = only_new(spark, batch.distinct(), table, ids)
-        rows.write.mode("append").parquet(table)
+        with computed_once(batch) as rows:
+            only_new(spark, rows, table, ids).write.mode("append").parquet(table)
 
     return sink
 
 
-def run_to_end(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
-    """Run a stream over all available input, then stop; restartable from
-    ``checkpoint``."""
-    q = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    return q
+def run_stream(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+    """Run a stream until it ends: over the input there is by default, or until
+    stopped with a ``trigger`` such as ``{"processingTime": "1 minute"}``.
+
+    A run with the same ``checkpoint`` goes on where the last one ended.
+    """
+    query = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    query.awaitTermination()
+    return query
 
 
 def checkpoint_path(warehouse: str, ref: str, table: str, topic: str) -> str:
