@@ -46,7 +46,7 @@ def test_window_counts_match_brute_force(spark):
     df = spark.createDataFrame(rows, "k string, timestamp timestamp, offset long")
     got = sorted((r.k, r.timestamp, r["count"]) for r in keyed.window_counts(df, ["k"], "timestamp", 10).collect())
     want = sorted(
-        (k, t, sum(1 for k2, t2, _ in rows if k2 == k and t <= t2 < t + dt.timedelta(minutes=10))) for k, t, _ in rows
+        {(k, t, sum(1 for k2, t2, _ in rows if k2 == k and t <= t2 < t + dt.timedelta(minutes=10))) for k, t, _ in rows}
     )
     assert got == want
 

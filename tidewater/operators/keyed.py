@@ -46,22 +46,23 @@ def sessions(df: DataFrame, keys: list[str], ts: str = "timestamp", gap_minutes:
 
 
 def window_counts(df: DataFrame, keys: list[str], ts: str = "timestamp", span_minutes: int = 10) -> DataFrame:
-    """For every message, the number of messages of its key with timestamp in
-    [ts, ts + span).
+    """For every distinct time of a key's messages, how many of them lie in [ts, ts + span).
 
-    Messages are grouped into (key, bucket) with buckets one span wide; the
-    messages a window needs lie in its own bucket and the next, so every
-    message is also copied into the previous bucket as look-ahead.  Each
-    window partition then holds at most two spans of one key's messages.
+    That is the number before the span's end less the number before its start.
+    Both ends are ranked inside slices of a sixtieth of the span, after messages of
+    one time have been counted together, and a summary with one row per slice gives
+    what lies before each slice.  No window holds more than a slice of one key.
     """
-    span = span_minutes * MICROS_PER_MINUTE
-    m = df.select(*keys, _micros(ts).alias("_t")).withColumn("_b", F.floor(F.col("_t") / span))
-    own = m.withColumn("_own", F.lit(True))
-    ahead = m.withColumn("_b", F.col("_b") - 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(ahead)
-    w = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(0, span - 1)
-    counted = both.withColumn("count", F.count(F.lit(1)).over(w)).where(F.col("_own"))
-    return counted.select(*keys, F.timestamp_micros(F.col("_t")).alias(ts), "count")
+    span, width = span_minutes * MICROS_PER_MINUTE, span_minutes * MICROS_PER_MINUTE // 60
+    starts = df.groupBy(*keys, _micros(ts).alias("_t")).agg(F.count(F.lit(1)).alias("_n")).select("*", F.col("_t").alias("_end"), F.lit(-1).alias("_sign"))
+    ends = starts.select(*keys, "_t", F.lit(0).cast("bigint").alias("_n"), (F.col("_t") + span).alias("_end"), F.lit(1).alias("_sign"))
+    both = starts.unionByName(ends).withColumn("_s", F.floor(F.col("_end") / width))
+    earlier = Window.partitionBy(*keys, "_s").orderBy("_end").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    slices = both.groupBy(*keys, "_s").agg(F.sum("_n").alias("_all")).select(*keys, "_s", F.coalesce(F.sum("_all").over(before), F.lit(0)).alias("_before"))
+    ranked = both.withColumn("_rank", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).join(slices, [*keys, "_s"])
+    counted = ranked.groupBy(*keys, "_t").agg(F.sum(F.col("_sign") * (F.col("_before") + F.col("_rank"))).alias("count"))
+    return counted.select(*keys, F.timestamp_micros("_t").alias(ts), "count")
 
 
 def runs(
@@ -70,7 +71,7 @@ def runs(
     value: str,
     order: list[str],
     ts: str = "timestamp",
-    bucket_minutes: int = 60,
+    bucket_minutes: int = 1,
 ) -> DataFrame:
     """Runs of consecutive equal ``value`` per ``key`` in ``order``, numbered
     1, 2, ... with their first timestamp, the next run's first timestamp and

@@ -113,10 +113,13 @@ def retry_duplicates(messages: DataFrame) -> DataFrame:
     timestamp and headers (list order kept, NULL equal to NULL), with their
     offset range.
 
-    One shuffle on the content: repeated deliveries of one offset fold into
-    the same group, and the distinct offsets are counted there.
+    One shuffle on a SHA-256 of the content: repeated deliveries of one offset fold
+    into the same group, and the distinct offsets are counted there.
     """
-    grouped = messages.groupBy("topic", "partition", "key", "value", "timestamp", "headers").agg(
+    part = lambda c: F.coalesce(F.hex(c), F.lit("-"))
+    headers = F.array_join(F.transform("headers", lambda h: F.concat_ws("=", part(F.encode(h["key"], "UTF-8")), part(h["value"]))), ",")
+    content = F.sha2(F.concat_ws(";", part(F.col("key")), part(F.col("value")), F.coalesce(headers, F.lit("none"))), 256)
+    grouped = messages.groupBy("topic", "partition", "timestamp", content.alias("content")).agg(
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
         F.count_distinct("offset").alias("copies"),

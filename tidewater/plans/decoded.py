@@ -33,13 +33,15 @@ def decoded_log(
     where: Column | None = None,
 ) -> DataFrame:
     """The message log decoded by header (and optionally by key), one row per
-    message, with the identity columns plus ``keep``."""
+    message, with the identity columns plus ``keep``.  Values are decoded only if
+    ``keep`` has a column that comes from them."""
     reg = registry_of(spark, root)
     log = read_table(spark, root, "topic_messages")
     if topic is not None:
         log = log.where(F.col("topic") == topic)
     base = ["topic", "partition", "offset", "timestamp", "value"] + (["key"] if keys else [])
-    df = decode_by_header(log.select(*base), reg)
+    raw = {*base, "msg_key", "key_format"}
+    df = log.select(*base) if raw.issuperset(keep) else decode_by_header(log.select(*base), reg)
     if keys:
         df = decode_key(df, reg)
     if where is not None:
@@ -165,8 +167,10 @@ def signups_sliding_window(spark: SparkSession, root: str, size_minutes: int = 6
     log = read_table(spark, root, "topic_messages").select("topic", "partition", "offset", "timestamp", "value")
     df = decode_by_header(log, reg, fields={}).where(F.col("status") == "decoded")
     msgs = M.distinct_messages(df.select("topic", "partition", "offset", "timestamp"))
-    win = F.window("timestamp", f"{size_minutes} minutes", f"{slide_minutes} minutes")
-    out = msgs.groupBy("topic", win.alias("w")).agg(F.count(F.lit(1)).alias("signups"))
+    # Every window is a run of whole slides, so messages are counted per slide first.
+    slides = msgs.groupBy("topic", F.window("timestamp", f"{slide_minutes} minutes").alias("s")).agg(F.count(F.lit(1)).alias("n"))
+    win = F.window("start", f"{size_minutes} minutes", f"{slide_minutes} minutes")
+    out = slides.select("topic", F.col("s.start").alias("start"), "n").groupBy("topic", win.alias("w")).agg(F.sum("n").alias("signups"))
     return out.select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "signups")
 
 

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import keyed
 from tidewater.operators.components import connected_components
+from tidewater.operators.decoding import decode_key
 from tidewater.plans.decoded import decoded_log, email_key
+from tidewater.sources.registry import load_registry
+from tidewater.sources.tables import read_table
 
 
 def _keyed(spark: SparkSession, root: str, keep: list[str], topic: str | None = None, decoded_email: bool = False) -> DataFrame:
@@ -93,7 +96,8 @@ def key_partition_consistency(spark: SparkSession, root: str) -> DataFrame:
 def latest_value_per_key(spark: SparkSession, root: str, topic: str = "account-requests") -> DataFrame:
     """Log compaction of one topic: the newest message per (partition, key),
     dropping pairs whose newest message is a tombstone."""
-    df = decoded_log(spark, root, ["msg_key", "value", "timestamp"], keys=True, topic=topic, where=F.col("msg_key").isNotNull())
+    log = read_table(spark, root, "topic_messages").where(F.col("topic") == topic).select("partition", "offset", "key", "value", "timestamp")
+    df = decode_key(log, load_registry(read_table(spark, root, "schema_versions"))).where("msg_key is not null")
     newest = df.groupBy("partition", "msg_key").agg(F.max_by(F.struct("offset", "value", "timestamp"), "offset").alias("m"))
     return newest.where(F.col("m.value").isNotNull()).select(
         "partition", "msg_key", F.col("m.offset").alias("offset"), F.col("m.value").alias("value"), F.col("m.timestamp").alias("timestamp")

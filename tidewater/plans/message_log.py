@@ -106,9 +106,9 @@ def signup_rollup_cube(spark: SparkSession, root: str) -> DataFrame:
     log = _log(spark, root).select(
         "topic", "partition", "offset", M.utc_day(F.col("timestamp")).alias("day"), _header_id_if_magic().alias("schema_id")
     )
-    msgs = M.distinct_messages(log)
-    out = msgs.cube("topic", "schema_id", "day").agg(
-        F.grouping_id("topic", "schema_id", "day").cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("messages")
+    finest = M.distinct_messages(log).groupBy("topic", "schema_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    out = finest.cube("topic", "schema_id", "day").agg(
+        F.grouping_id("topic", "schema_id", "day").cast("int").alias("grouping_id"), F.sum("n").alias("messages")
     )
     return out.select("topic", "schema_id", "day", "grouping_id", "messages")
 
@@ -138,16 +138,18 @@ def partition_stratified_sample(spark: SparkSession, root: str, k: int = 5, seed
     The seed is drawn per run unless given.
     A per-partition top-k keeps only k candidates per task before the
     shuffle, so a hot partition never gathers its messages in one place.
+    Only the winners' values are read.
     """
     log = _log(spark, root).select("topic", "partition", "offset", "timestamp", "value")
-    msgs = M.distinct_messages(log)
+    msgs = log.select("topic", "partition", "offset").distinct()
     if seed is None:
         seed = random.getrandbits(62)
     # A seeded hash of the identity is a random priority that stays the same
     # when a lost task is recomputed.
     ranked = msgs.withColumn("_p", F.xxhash64("topic", "partition", "offset", F.lit(seed)))
     w = Window.partitionBy("topic", "partition").orderBy("_p", "offset")
-    return ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_p", "_r")
+    drawn = ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_p", "_r")
+    return M.distinct_messages(log.join(drawn, ["topic", "partition", "offset"]))
 
 
 def topic_batch_scan(
