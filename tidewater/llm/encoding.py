@@ -8,8 +8,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words remembered per Python worker, about 250 MB; beyond it the memory starts anew.
-REMEMBERED_WORDS = 1_200_000
+#: Words, and pieces of words, remembered per Python worker, about 150 MB each; beyond it that memory starts anew.
+REMEMBERED = 800_000
 
 
 class TextEncoder:
@@ -73,8 +73,10 @@ class TextEncoder:
         try:
             return np.frombuffer(b"".join(map(self._words.__getitem__, words)), self.dtype)
         except KeyError:
-            if len(self._words) + len(self._pieces) > REMEMBERED_WORDS:
-                self._words, self._pieces = {"": b""}, {}
+            if len(self._words) > REMEMBERED:
+                self._words = {"": b""}
+            if len(self._pieces) > REMEMBERED:
+                self._pieces = {}
             self._learn([w for w in dict.fromkeys(words) if w not in self._words])
         return np.frombuffer(b"".join(map(self._words.__getitem__, words)), self.dtype)
 
