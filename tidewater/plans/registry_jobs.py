@@ -21,7 +21,7 @@ def latest_schema(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-@F.udf(T.BooleanType())
+@F.udf(returnType=T.BooleanType(), useArrow=False)
 def _compatible(reader: str | None, writer: str | None) -> bool:
     try:
         return can_read(parse_schema(reader), parse_schema(writer))
@@ -29,7 +29,7 @@ def _compatible(reader: str | None, writer: str | None) -> bool:
         return False
 
 
-@F.udf(T.StringType())
+@F.udf(returnType=T.StringType(), useArrow=False)
 def _canonical(text: str | None) -> str | None:
     """One text for all schema texts that parse to equal JSON values."""
     try:
