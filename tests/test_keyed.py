@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from tidewater.operators import keyed
 from tidewater.operators.components import connected_components

@@ -10,7 +10,6 @@ file is split into ceil(length / target) files.  Everything else stays.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession

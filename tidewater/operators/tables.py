@@ -22,13 +22,13 @@ def table_schema(spark: SparkSession, path: str) -> T.StructType:
     return spark.read.option("mergeSchema", "true").parquet(path).schema
 
 
-def append_merging_schema(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+def append_merging_schema(spark: SparkSession, path: str, rows: DataFrame, view: str | None = None) -> DataFrame:
     """Append ``rows`` to the Parquet table at ``path``, adding new columns.
 
     Columns are matched by name.  A column of the same name but another type
     fails the append before anything is written.  New columns go after the
     existing ones; older rows read NULL for them.  Returns the table read
-    with the widened schema.
+    with the widened schema, which also replaces ``view`` if one is named.
     """
     current = table_schema(spark, path)
     have = {f.name: f.dataType for f in current.fields}
@@ -40,4 +40,7 @@ def append_merging_schema(spark: SparkSession, path: str, rows: DataFrame) -> Da
     aligned = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in widened.fields])
     aligned.write.mode("append").parquet(path)
     spark.catalog.refreshByPath(path)
-    return spark.read.schema(widened).parquet(path)
+    table = spark.read.schema(widened).parquet(path)
+    if view is not None:
+        table.createOrReplaceTempView(view)
+    return table

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions import wire
 from tidewater.operators import messages as M
 from tidewater.operators.decoding import decode_by_header, decode_key, decode_pinned
 from tidewater.sources.registry import Registry, load_registry, schema_version
@@ -56,8 +55,11 @@ def trim_ws(c: Column) -> Column:
 
 
 def email_key(c: Column) -> Column:
-    """Normalised email: outer white space trimmed, then lower-cased."""
-    return F.lower(trim_ws(c))
+    """Normalised email: outer white space trimmed, then lower-cased letter by letter.
+
+    ``lower`` alone would map a final capital sigma and a dotted capital I by context.
+    """
+    return F.lower(F.translate(trim_ws(c), "\u03a3\u0130", "\u03c3i"))
 
 
 def _ids_in(col: str, ids: list[int]) -> Column:

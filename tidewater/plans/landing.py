@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.operators import messages as M
-from tidewater.operators.decoding import decode_by_header, decode_pinned
+from tidewater.operators.decoding import decode_by_header
 from tidewater.operators.tables import append_merging_schema, copy_table
 from tidewater.plans.decoded import email_key
-from tidewater.sources.registry import latest_value_schema, load_registry
+from tidewater.sources.registry import load_registry
 from tidewater.sources.tables import fresh_dir, read_table
 
 LINEAGE = ["_topic", "_partition", "_offset"]
@@ -104,7 +103,7 @@ def email_upsert_merge(spark: SparkSession, root: str, topic: str = "account-req
         email_key(F.col("email")).alias("email_key"), *USER_FIELDS, "_partition", "_offset",
         F.lit(0).alias("_src"), F.unix_micros("_ingested_at").alias("_t"),
     )
-    rank = F.struct("_src", "_t", F.when(F.col("_src") == 1, F.col("_partition")).otherwise(F.lit(0)), "_offset")
+    rank = F.struct("_src", "_t", F.when(F.col("_src") == 1, F.col("_partition")).otherwise(F.lit(0)), "_offset", "_partition")
     both = new_rows.unionByName(old)
     win = both.groupBy("email_key").agg(F.max_by(F.struct(*USER_FIELDS, "_partition", "_offset", "_src"), rank).alias("w"))
     merged = win.select(
@@ -128,19 +127,6 @@ def table_merge_schema(spark: SparkSession, root: str, topic: str = "account-req
     return table.select(*USER_FIELDS, "age", *LINEAGE)
 
 
-def resume_new_rows(landed: DataFrame, batch: DataFrame, schema, topic: str) -> DataFrame:
-    """Rows to append for a batch of messages: pinned decode with the ingest
-    schema, minus messages the table already names in its lineage."""
-    fresh = batch.join(
-        landed.select(F.col("_topic").alias("topic"), F.col("_partition").alias("partition"), F.col("_offset").alias("offset")),
-        ["topic", "partition", "offset"],
-        "left_anti",
-    )
-    dec = decode_pinned(fresh.select("topic", "partition", "offset", "value"), schema)
-    rows = dec.select(*USER_FIELDS, F.col("topic").alias("_topic"), F.col("partition").alias("_partition"), F.col("offset").alias("_offset"))
-    return M.distinct_messages(rows)
-
-
 # DuckDB SQL of the jobs above, over views named after the input tables.
 
 INGEST_RECONCILIATION_SQL = """
