@@ -114,6 +114,17 @@ def test_a_text_said_twice_fails_by_its_repeats():
     assert [bool(j["kept"][0]) for j in judged] == [True, False]
 
 
+def test_long_repeats_fail_texts_that_pass_the_base_rules():
+    word = [f"w{i}" for i in range(1000)]
+    pasted = word[:60] + word[100:280] + word[:60]
+    loop = word[:250] + word[300:305] * 9
+    small = word[:280] + word[:20]
+    for words, covered, longest, kept in ((pasted, 120, 60, False), (loop, 45, 40, False), (small, 40, 20, True)):
+        judged = quality.quality_rows(next(texts_of(pa.array([" ".join(words)])))[1], quality.RepetitionLimits())
+        assert not judged["base_failed"][0]
+        assert (judged["n_covered_words"][0], judged["longest_repeat"][0], judged["kept"][0]) == (covered, longest, kept)
+
+
 def test_packing_places_every_id_once(docs, rows):
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     got = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), capacity=256).toPandas()

@@ -27,11 +27,17 @@ MAX_REPEATED_WINDOWS_PERCENT = 50
 
 @dataclass(frozen=True)
 class RepetitionLimits:
-    """Repeats count from ``min_words`` on; a document fails beyond either limit, as percents of its words."""
+    """Repeats count from ``min_words`` on; a document fails beyond either limit, as percents of its words.
+
+    Words in long repeats also lie in repeated three-word windows, so a cover limit
+    decides only below ``MAX_REPEATED_WINDOWS_PERCENT``.  Two copies of a passage
+    cover twice its length; the limit on the longest one is for passages that
+    overlap themselves, as where a phrase is said over and over.
+    """
 
     min_words: int = 10
-    max_covered_percent: int = 60
-    max_longest_percent: int = 35
+    max_covered_percent: int = 20
+    max_longest_percent: int = 10
 
 
 def suffix_order(words: Words) -> np.ndarray:
