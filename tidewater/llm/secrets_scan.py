@@ -3,11 +3,14 @@
 Everything is built from SQL expressions.  A candidate string is scanned with a
 window that moves by one character: the counts of the entering and the leaving
 character change by one, and the window's Shannon entropy with them.  The limit
-depends on the characters the string is made of.
+depends on the characters the string is made of.  Filler, such as long runs of one
+character and the word "example", is taken out before and doesn't excuse the rest.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +27,15 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 WINDOW = 20
 #: Least bits per character in some window, by the characters of the whole string.
 HEX_BITS, MIXED_BITS = 3.0, 3.8
-#: Strings that look random or long but are not secrets: plain words, numbers, UUIDs, rulers and placeholders.
+#: Strings that look random or long but are not secrets: plain words, numbers, UUIDs and the sample keys of cloud manuals.
 ALLOWED = [
     r"^[A-Za-z]?[a-z]+$", r"^[A-Z_=-]+$", r"^[0-9_=+/-]+$", r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"^[a-z]+([_/-][a-z]+)+$", r"(?i)example|placeholder|changeme|abcdefghij|0123456789", r"(.)\1{7}",
+    r"^[a-z]+([_/-][a-z]+)+$", r"^[A-Za-z0-9+/]{29}[A-Za-z0-9]EXAMPLEKEY$",
 ]
+#: The alphabet as far as it goes on; some encodings leave out I, L and O.
+ALPHABET = "abcdefghi?j" + "".join(f"{letter}?" for letter in ascii_lowercase[10:])
+#: Parts of a string that say nothing about the rest of it: placeholders with what joins them, rulers, and runs of one character.
+FILLER = f"[/_-]*(?i:example|placeholder|changeme)[/_-]*|(?i:{ALPHABET})|0123456789|(.)\\1{{7,}}"
 
 #: Set around matches; texts have it replaced before by another character that no pattern matches.
 MARK, STAND_IN = "￿", "￾"
@@ -78,13 +85,22 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.char_length(text)), start, step, lambda s: s["bits"])
 
 
-def is_random(text: Column) -> Column:
-    """Whether a candidate string is random enough for its characters and on no allow-list."""
+def is_allowed(text: Column) -> Column:
+    """Whether a whole string is on the allow-list."""
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | text.rlike(pattern)
-    limit = F.when(text.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS)).otherwise(F.lit(MIXED_BITS))
-    return F.when(allowed, F.lit(False)).otherwise(highest_entropy(text) >= limit)
+    return allowed
+
+
+def is_random(text: Column) -> Column:
+    """Whether a candidate string is on no allow-list and, without its filler, random enough for its characters."""
+
+    def random(rest: Column) -> Column:
+        limit = F.when(rest.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS)).otherwise(F.lit(MIXED_BITS))
+        return F.when((F.char_length(rest) < WINDOW) | is_allowed(rest), F.lit(False)).otherwise(highest_entropy(rest) >= limit)
+
+    return F.when(is_allowed(text), F.lit(False)).otherwise(F.exists(F.array(F.regexp_replace(text, FILLER, "")), random))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
