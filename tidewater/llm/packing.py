@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.encoding import text_encoder, tokenizer_file
+from tidewater.llm.words import texts_of
 from tidewater.sources.tables import read_table, stored
 
 SEQUENCE_LENGTH = 4096
@@ -37,17 +38,19 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encoder.encode(text.as_py()), encoder.dtype.type(end_id)).astype("<u4")
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    part = ids[start : start + capacity]
-                    out.append((doc_id, piece, start, len(part), zlib.crc32(part)))
-            columns = zip(*out) if out else [()] * 5
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))], names)
+            for row, texts in texts_of(batch["text"]):
+                ids, first = encoder.encode_all(texts)
+                out = []
+                for doc_id, a, b in zip(batch["doc_id"].slice(row, len(texts)).to_pylist(), first.tolist(), first[1:].tolist()):
+                    whole = np.append(ids[a:b], encoder.dtype.type(end_id)).astype("<u4")
+                    for piece, start in enumerate(range(0, len(whole), capacity)):
+                        part = whole[start : start + capacity]
+                        out.append((doc_id, piece, start, len(part), zlib.crc32(part)))
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))], names)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def best_fit(lengths: np.ndarray, plan: np.ndarray, loose: np.ndarray, capacity: int) -> np.ndarray:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.encoding import text_encoder, tokenizer_file
+from tidewater.llm.words import texts_of
 from tidewater.sources.tables import fresh_dir, read_table
 
 SEQUENCE_LENGTH = 2048
@@ -100,11 +101,11 @@ def write_token_files(
                 sink = filesystem.open_output_stream(draft)
                 writer = _Writer(sink, length, encoder.dtype)
             sizes = []
-            for text in batch["text"]:
-                ids = encoder.encode(text.as_py())
-                writer.add(np.concatenate([ids, end]))
-                sizes.append(len(ids) + 1)
-            n = np.array(sizes, np.int64)
+            for _, texts in texts_of(batch["text"].fill_null("")):
+                ids, first = encoder.encode_all(texts)
+                writer.add(np.insert(ids, first[1:], end[0]))
+                sizes.append(np.diff(first) + 1)
+            n = np.concatenate(sizes)
             starts = start + np.cumsum(n) - n
             start += int(n.sum())
             rows = len(n)

@@ -30,7 +30,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
-@lru_cache(maxsize=None)
+@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     powers = np.full(size, base, np.uint64)
     powers[0] = 1
@@ -133,8 +133,13 @@ def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, values:
     return out
 
 
-def words_of(texts: Texts, rule: WordRule) -> Words:
-    """The words of every text under ``rule``."""
+def texts_of_strings(strings: list[str]) -> Texts:
+    """Python strings as one run of bytes."""
+    return next((texts for _, texts in texts_of(pa.array(strings, pa.large_string()), 1 << 62)), Texts(np.empty(0, np.uint8), np.zeros(1, np.int64)))
+
+
+def word_spans(texts: Texts, rule: WordRule) -> tuple[np.ndarray, np.ndarray]:
+    """Where the bytes of every word under ``rule`` begin and end."""
     inside = np.zeros(len(texts.data) + 2, bool)
     inside[1:-1] = rule.in_word[texts.data]
     starts, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
@@ -142,5 +147,10 @@ def words_of(texts: Texts, rule: WordRule) -> Words:
     edges = edges[(edges > 0) & (edges < len(texts.data))]
     starts[edges] = inside[edges + 1]
     stops[edges - 1] = inside[edges]
-    begins, ends = np.flatnonzero(starts), np.flatnonzero(stops) + 1
+    return np.flatnonzero(starts), np.flatnonzero(stops) + 1
+
+
+def words_of(texts: Texts, rule: WordRule) -> Words:
+    """The words of every text under ``rule``."""
+    begins, ends = word_spans(texts, rule)
     return Words(span_hashes(texts.data, begins, ends, rule.values), np.searchsorted(begins, texts.bounds))
