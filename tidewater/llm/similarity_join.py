@@ -33,6 +33,8 @@ COUNTERS, COUNTER_PARTS = 1 << 19, 64
 MOST_MATCHES, COMPARE_COST = 4, 8.0
 #: Prefix shingles of more documents than this connect them in a star instead of in pairs.
 LONG_LIST = 64
+#: Equal sets are told by a signature of so many bits; a second one, made with this seed, shows where different sets share it.
+SIGNATURE_BITS, CHECK_SEED = 64, 0x5DEECE66D
 #: Limits of a block of documents that one task compares with another.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 20, 1024
 
@@ -57,14 +59,14 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return values[new], owners[new]
 
 
-def signatures(values: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
-    """One 64-bit value per text that equal shingle sets share."""
+def signatures(values: np.ndarray, owners: np.ndarray, n_texts: int, bits: int, seed: int = 0) -> np.ndarray:
+    """One value of ``bits`` bits per text that equal shingle sets share."""
     total = np.zeros(n_texts, np.uint64)
-    np.add.at(total, owners, mixed(values))
-    return mixed(total).view(np.int64)
+    np.add.at(total, owners, mixed(values ^ np.uint64(seed)))
+    return (mixed(total) >> np.uint64(64 - bits)).view(np.int64)
 
 
-def _count_shingles(size: int):
+def _count_shingles(size: int, bits: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document's set size and signature, then the partition's shingle counts in parts."""
         counters = np.zeros(COUNTERS, np.uint32)
@@ -75,12 +77,12 @@ def _count_shingles(size: int):
                 counters += np.bincount(values.view(np.int64) & (COUNTERS - 1), minlength=COUNTERS).astype(np.uint32)
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].slice(row, n), "n_shingles": pa.array(np.bincount(owners, minlength=n)),
-                    "signature": pa.array(signatures(values, owners, n)), "part": pa.nulls(n, pa.int32()), "counts": pa.nulls(n, pa.binary()),
+                    "signature": pa.array(signatures(values, owners, n, bits)), "check": pa.array(signatures(values, owners, n, 64, CHECK_SEED)), "part": pa.nulls(n, pa.int32()), "counts": pa.nulls(n, pa.binary()),
                 })
         parts = [zlib.compress(part.tobytes(), 1) for part in counters.reshape(COUNTER_PARTS, -1)]
         empty = pa.nulls(COUNTER_PARTS, pa.int64())
         yield pa.record_batch({
-            "doc_id": empty, "n_shingles": empty, "signature": empty,
+            "doc_id": empty, "n_shingles": empty, "signature": empty, "check": empty,
             "part": pa.array(range(COUNTER_PARTS), pa.int32()), "counts": pa.array(parts, pa.binary()),
         })
 
@@ -222,19 +224,19 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = SI
     or blank text has no shingles and no links; repeated rows link with each other;
     an empty table gives an empty result; other columns are ignored.
     """
-    spark = docs.sparkSession
+    spark, bits = docs.sparkSession, SIGNATURE_BITS
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     counted = stored(
-        rows.mapInArrow(_count_shingles(shingle), "doc_id long, n_shingles long, signature long, part int, counts binary"), "shingle-counts"
+        rows.mapInArrow(_count_shingles(shingle, bits), "doc_id long, n_shingles long, signature long, check long, part int, counts binary"), "shingle-counts"
     )
     frequency = spark.sparkContext.broadcast(shingle_counts(counted))
-    documents = counted.filter("part is null").select("doc_id", "n_shingles", "signature")
+    documents = counted.filter("part is null").select("doc_id", "n_shingles", "signature", "check")
 
     def emit_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in texts_of(batch["text"]):
                 values, owners = shingle_sets(texts, shingle)
-                signature = signatures(values, owners, len(texts))
+                signature = signatures(values, owners, len(texts), bits)
                 inside, matches = prefixes(values, owners, len(texts), frequency.value, percent)
                 fresh = np.zeros(len(texts), bool)
                 fresh[np.unique(signature, return_index=True)[1]] = True
@@ -258,7 +260,7 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = SI
         for batch in batches:
             for _, texts in texts_of(batch["text"]):
                 values, owners = shingle_sets(texts, shingle)
-                signature = signatures(values, owners, len(texts))
+                signature = signatures(values, owners, len(texts), bits)
                 bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
                 first = np.unique(signature, return_index=True)[1]
                 first = first[may_hold(wanted.value, signature[first].view(np.uint64))]
@@ -266,9 +268,10 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = SI
                 yield pa.record_batch({"signature": pa.array(signature[first]), "shingles": pa.array(sets, pa.binary())})
 
     classes = documents.filter("n_shingles > 0").groupBy("signature").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")
+        F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
+        (F.min("check") != F.max("check")).alias("shared"),
     )
-    members = clusters.join(classes, "signature")
+    members = clusters.join(classes.filter("not shared"), "signature")
     blocks = members.groupBy("cluster").agg(
         F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.lit(1)).cast("int").alias("blocks")
     )
@@ -287,10 +290,14 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = SI
     named = classes.join(found.withColumnRenamed("node", "signature"), "signature", "left").withColumn("component", F.coalesce("component", "signature"))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     of_class = named.join(least, "component").join(counts, "signature", "left").select(
-        "signature", "component_id", (F.col("copies") - 1 + F.coalesce("n_others", F.lit(0))).alias("n_links")
+        "signature", "shared", "component_id", (F.col("copies") - 1 + F.coalesce("n_others", F.lit(0))).alias("n_links")
     )
-    full, blank = documents.filter("n_shingles > 0"), documents.filter("n_shingles = 0")
-    return full.join(of_class, "signature").select("doc_id", "n_shingles", "component_id", "n_links").union(
+    full, blank = documents.filter("n_shingles > 0").join(of_class, "signature"), documents.filter("n_shingles = 0")
+    # Different sets with one signature, a handful in billions: each links with its own copies.
+    apart = full.filter("shared").select("doc_id", "n_shingles", "signature", "check")
+    copies = apart.groupBy("signature", "check").agg(F.min("doc_id").alias("component_id"), (F.count("*") - 1).alias("n_links"))
+    result = ["doc_id", "n_shingles", "component_id", "n_links"]
+    return full.filter("not shared").select(result).union(apart.join(copies, ["signature", "check"]).select(result)).union(
         blank.select("doc_id", "n_shingles", F.col("doc_id"), F.lit(0).cast("long"))
     )
 
