@@ -11,6 +11,7 @@ from tidewater.plans import offsets, streams
 JOBS = [
     streams.topic_stream_scan, streams.signup_stream_ingest, streams.signup_stream_ingest_resolved, streams.rejected_message_quarantine,
     streams.stream_signup_counts_by_topic, streams.stream_dedup_within_watermark, streams.reviewed_signups_enriched,
+    streams.signup_topics_ingest, streams.signup_stream_resume,
 ]
 
 
@@ -18,7 +19,7 @@ JOBS = [
 def landed(spark, tmp_path_factory):
     """A folder of tables whose message log is in four files, later offsets in the first ones."""
     root = tmp_path_factory.mktemp("landed")
-    for name in ("schema_versions", "account_reviews", "offset_commits"):
+    for name in ("schema_versions", "account_reviews", "offset_commits", "landed_users"):
         shutil.copy(f"{data_dir('odd')}/{name}.parquet", root)
     log = spark.read.parquet(f"{data_dir('odd')}/topic_messages.parquet")
     log.repartitionByRange(4, log["offset"].desc()).write.parquet(f"{root}/all")

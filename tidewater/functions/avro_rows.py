@@ -32,7 +32,7 @@ def _take(data: bytes, at: int, size: int) -> tuple[bytes, int]:
     return data[at : at + size], at + size
 
 
-def _long(data: bytes, at: int) -> tuple[int, int]:
+def read_long(data: bytes, at: int) -> tuple[int, int]:
     raw = 0
     for shift in range(0, 70, 7):
         if at >= len(data):
@@ -44,8 +44,8 @@ def _long(data: bytes, at: int) -> tuple[int, int]:
     raise Malformed
 
 
-def _bytes(data: bytes, at: int) -> tuple[bytes, int]:
-    size, at = _long(data, at)
+def read_bytes(data: bytes, at: int) -> tuple[bytes, int]:
+    size, at = read_long(data, at)
     return _take(data, at, size)
 
 
@@ -67,20 +67,20 @@ def _then(read: Reader, change: Callable[[Any], Any]) -> Reader:
     return changed
 
 
-def _blocks(item: Callable[[], Reader]) -> Reader:
+def blocks(item: Callable[[], Reader]) -> Reader:
     """Items in blocks, each led by their number; a negative one is followed by the block's bytes."""
 
     def read(data: bytes, at: int) -> tuple[list, int]:
-        items, (count, at) = [], _long(data, at)
+        items, (count, at) = [], read_long(data, at)
         while count:
             if count < 0:
-                count, (_, at) = -count, _long(data, at)
+                count, (_, at) = -count, read_long(data, at)
             if count > len(data):
                 raise Malformed
             for _ in range(count):
                 value, at = item()(data, at)
                 items.append(value)
-            count, at = _long(data, at)
+            count, at = read_long(data, at)
         return items, at
 
     return read
@@ -118,7 +118,7 @@ def reader_of(avro: dict, known: dict[int, Reader] | None = None) -> Reader:
         branches = [later(b) for b in avro["branches"]]
 
         def read(data: bytes, at: int) -> tuple[Any, int]:
-            index, at = _long(data, at)
+            index, at = read_long(data, at)
             if not 0 <= index < len(branches):
                 raise Malformed
             return branches[index]()(data, at)
@@ -127,13 +127,13 @@ def reader_of(avro: dict, known: dict[int, Reader] | None = None) -> Reader:
         symbols = avro["symbols"]
 
         def read(data: bytes, at: int) -> tuple[str, int]:
-            index, at = _long(data, at)
+            index, at = read_long(data, at)
             if not 0 <= index < len(symbols):
                 raise Malformed
             return symbols[index], at
 
     elif kind == "array":
-        read = _blocks(later(avro["items"]))
+        read = blocks(later(avro["items"]))
     elif kind == "map":
         text, value = reader_of({"type": "string"}), later(avro["values"])
 
@@ -142,19 +142,28 @@ def reader_of(avro: dict, known: dict[int, Reader] | None = None) -> Reader:
             held, at = value()(data, at)
             return (key, held), at
 
-        read = _then(_blocks(lambda: entry), lambda entries: list(dict(entries).items()))
+        read = _then(blocks(lambda: entry), lambda entries: list(dict(entries).items()))
     elif kind == "fixed":
         read = _logical(avro, lambda data, at: _take(data, at, avro["size"]))
     else:
         plain: dict[str, Reader] = {
-            "null": lambda data, at: (None, at), "boolean": _then(_packed("<B"), lambda b: b == 1), "int": _long, "long": _long,
-            "float": _packed("<f"), "double": _packed("<d"), "bytes": _bytes, "string": _then(_bytes, lambda raw: raw.decode("utf-8", "replace")),
+            "null": lambda data, at: (None, at), "boolean": _then(_packed("<B"), lambda b: b == 1), "int": read_long, "long": read_long,
+            "float": _packed("<f"), "double": _packed("<d"), "bytes": read_bytes, "string": _then(read_bytes, lambda raw: raw.decode("utf-8", "replace")),
         }
         read = _logical(avro, plain[kind])
     known[id(avro)] = read
     return read
 
 
+def frame_fault(raw: bytes, schemas: dict[int, str | None]) -> str | None:
+    """Why a value's five header bytes name no registered schema, or None."""
+    if len(raw) < 5:
+        return "short_frame"
+    if raw[0]:
+        return "bad_magic"
+    return None if int.from_bytes(raw[1:5], "big", signed=True) in schemas else "unknown_schema"
+
+
 def decode_nested(df: DataFrame, schemas: dict[int, str | None], fields: T.StructType, value: str = "value") -> DataFrame:
     """``df`` with ``status``, ``reason`` and ``fields`` decoded from ``value`` by the schema id in its header.
 
@@ -179,14 +188,9 @@ def decode_nested(df: DataFrame, schemas: dict[int, str | None], fields: T.Struc
         def decode(raw: bytes | None) -> tuple[str | None, dict]:
             if raw is None:
                 return None, {}
-            if len(raw) < 5:
-                return "short_frame", {}
-            if raw[0]:
-                return "bad_magic", {}
-            number = int.from_bytes(raw[1:5], "big", signed=True)
-            if number not in schemas:
-                return "unknown_schema", {}
-            if (read := parsed(number)) is None:
+            if fault := frame_fault(raw, schemas):
+                return fault, {}
+            if (read := parsed(int.from_bytes(raw[1:5], "big", signed=True))) is None:
                 return "unsupported_schema", {}
             try:
                 record = read(raw, 5)[0]

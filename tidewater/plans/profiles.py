@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.avro_encode import reencode
 from tidewater.functions.avro_rows import decode_nested
 from tidewater.operators.decoding import decode_by_header, decode_key
 from tidewater.plans import streams
 from tidewater.plans.streams import IDS, LINEAGE, Trigger, current_reviews
-from tidewater.sources.registry import load_registry
+from tidewater.sources.registry import latest_value_schema, load_registry, schema_id_of
 from tidewater.sources.tables import fresh_dir, read_table, stored, table_path
 from tidewater.streaming import sinks as S
 
@@ -88,6 +89,27 @@ def profile_table_sync(spark: SparkSession, root: str, work: str | None = None,
     return final.where("status = 'decoded'").select("account_key", *PROFILE.names)
 
 
+def topic_schema_upgrade(
+    spark: SparkSession, root: str, subject: str = "account-profiles-value", version: int | None = None, target: str | None = None
+) -> DataFrame:
+    """Republish the profile topic with every readable value under one schema, the subject's newest live one or a given ``version``.
+
+    Each message goes once, whatever its repeated deliveries, under its old position and key
+    to the topic at ``target``.  Messages whose value can't be read or resolved are written
+    beside it, in the folder ``left_out``, with the reason.
+    """
+    schemas = read_table(spark, root, "profile_schemas")
+    chosen = latest_value_schema(schemas, subject)[1] if version is None else schema_id_of(schemas, subject, version)
+    first = F.min(F.struct("landed_at", "value", "key")).alias("m")
+    messages = read_table(spark, root, "profile_messages").groupBy(*IDS).agg(first).select(*IDS, "m.key", "m.value")
+    base = target or fresh_dir(spark, "upgraded-topic")
+    changed = stored(reencode(messages, load_registry(schemas).texts, chosen), "upgraded-messages")
+    changed.where("reason is not null").select(*IDS, "key", "value", "reason").write.mode("append").parquet(f"{base}/left_out")
+    upgraded = changed.where("reason is null").select(*IDS, "key", F.col("new_value").alias("value"))
+    upgraded.write.mode("append").parquet(f"{base}/messages")
+    return upgraded
+
+
 def deleted_account_erasure(spark: SparkSession, root: str) -> DataFrame:
     """The user table without the rows that came from messages of deleted accounts, written as a new version."""
     deleted = current_profiles(spark, root).where("status = 'tombstone'").select(F.col("account_key").alias("msg_key"))

@@ -7,7 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.avro_encode import encode_json
 from tidewater.operators import records as R
+from tidewater.plans.registry_jobs import registered_schema_id
+from tidewater.sources.registry import load_registry
 from tidewater.sources.tables import fresh_dir, read_table
 
 KEY_SCHEMA_ID = 3
@@ -50,10 +53,19 @@ def validate_records(spark: SparkSession, root: str) -> DataFrame:
         return both.select("request_id", F.col("reason").isNull().alias("valid"), "reason")
 
 
-def encode_values(spark: SparkSession, root: str, schema_id: int = VALUE_SCHEMA_ID) -> DataFrame:
-    """Each valid request's record as a framed Avro value, in upper-case hex."""
+def encode_values(spark: SparkSession, root: str, subject: str = "account-requests-value", schema: str | None = None) -> DataFrame:
+    """Each valid request's record as a framed Avro value, in upper-case hex.
+
+    The schema is registered under ``subject`` first if it is new there.  Without one, the
+    signup schema of three strings is used; any other takes the requests whose JSON fits it.
+    """
+    registry = read_table(spark, root, "schema_versions")
+    text = schema or load_registry(registry).texts[VALUE_SCHEMA_ID]
+    schema_id, requests = registered_schema_id(spark, registry, subject, text), _requests(spark, root).select("request_id", "json")
+    if schema:
+        return encode_json(requests, schema, schema_id).where("new_value is not null").select("request_id", F.hex("new_value").alias("value_hex"))
     with R.duplicate_members_last_wins(spark):
-        valid, _ = R.split_valid(_requests(spark, root).select("request_id", "json"))
+        valid, _ = R.split_valid(requests)
         return valid.select("request_id", F.hex(R.encode_record(schema_id)).alias("value_hex"))
 
 

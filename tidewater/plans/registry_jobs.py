@@ -71,6 +71,16 @@ def register_schema(spark: SparkSession, registry: DataFrame, subject: str, sche
     return registry.withColumn("registered", F.lit(False)).unionByName(added)
 
 
+def registered_schema_id(spark: SparkSession, registry: DataFrame, subject: str, schema_text: str) -> int:
+    """The id of ``schema_text`` under ``subject``; where it is new it is registered first, in a new version of the registry."""
+    after = register_schema(spark, registry, subject, schema_text)
+    same = _canonical("schema_str") == F.lit(json.dumps(json.loads(schema_text), sort_keys=True))
+    found = after.where((F.col("subject") == subject) & ~F.col("deleted") & same).orderBy("version").select("schema_id", "registered").first()
+    if found["registered"]:
+        after.write.parquet(fresh_dir(spark, "schema-registry"))
+    return int(found["schema_id"])
+
+
 def schema_register(
     spark: SparkSession,
     root: str,

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.avro_schema import record_fields
+from tidewater.functions.avro_schema import record_fields, spark_type
 from tidewater.operators import messages as M
 from tidewater.operators import records as R
-from tidewater.operators.decoding import SIGNUP_FIELDS, decode_by_header, decode_key, decode_pinned
+from tidewater.operators.decoding import SIGNUP_FIELDS, decode_by_header, decode_key, decode_pinned, registry_fields
 from tidewater.operators.schemas import can_read
 from tidewater.operators.tables import copy_table
 from tidewater.plans.decoded import trim_ws
@@ -101,18 +101,63 @@ def signup_stream_ingest(
     return out.select(*USER_FIELDS)
 
 
-def signup_stream_resume(spark: SparkSession, root: str, topic: str = "account-requests") -> DataFrame:
+def signup_stream_resume(
+    spark: SparkSession, root: str, topic: str = "account-requests", work: str | None = None, trigger: Trigger = None, **limits
+) -> DataFrame:
     """Restart ingest into the table an earlier, crashed run partly filled.
 
     The table is the landed user table (copied, since inputs are read-only);
     messages it already names by lineage, a replayed batch included, are
-    skipped and only new rows are appended.
+    skipped and only new rows are appended.  A run with the same ``work`` goes
+    on from its checkpoint, with the table as it then is.
     """
-    table = copy_table(spark, read_table(spark, root, "landed_users"), f"{fresh_dir(spark, 'user-table')}/users")
-    out = ingest(spark, root, table, topic)
+    table = f"{work or fresh_dir(spark, 'user-table')}/users"
+    if not S.path_exists(spark, table):
+        copy_table(spark, read_table(spark, root, "landed_users"), table)
+    out = ingest(spark, root, table, topic, trigger=trigger, **limits)
     return out.select(*USER_FIELDS, *LINEAGE)
 
 
+def signup_topics_ingest(spark: SparkSession, root: str, work: str | None = None, trigger: Trigger = None, **limits) -> DataFrame:
+    """Stream every signup topic into one user table that gains a column when a message first brings its field.
+
+    The table starts with email and names; its other columns come from the registered
+    schemas of the messages that have landed, and rows written before read NULL in them.
+    A schema that gives a field another type than its column has is refused: its messages
+    land as all-NULL rows, as unreadable ones do.
+    """
+    registry = load_registry(read_table(spark, root, "schema_versions"))
+    types = {name: T.StringType() for name in USER_FIELDS}
+    types |= {name: kind for name, kind in registry_fields(registry).items() if name not in types}
+    brings = {number: {f["name"]: spark_type(f["type"]) for f in record_fields(avro)} for number, avro in registry.avro.items()}
+    refused = [number for number, fields in brings.items() if any(types[name] != kind for name, kind in fields.items())]
+    base = work or fresh_dir(spark, "all-signups")
+    table, added = f"{base}/users", f"{base}/added_columns"
+    decoded = decode_by_header(_stream(spark, root, None, **limits).select(*IDS, "value"), registry, fields=types)
+    fits = (F.col("status") == "decoded") & ~F.col("schema_id").isin(refused or [-1])
+    rows = decoded.select(
+        *(F.col(c).alias(name) for c, name in zip(IDS, LINEAGE)), F.when(fits, F.col("schema_id")).alias("schema_id"),
+        *(F.when(fits, F.col(name)).alias(name) for name in types),
+    )
+
+    def columns() -> list[str]:
+        held = {r["name"] for r in spark.read.parquet(added).distinct().collect()} if S.path_exists(spark, added) else set()
+        return [name for name in types if name in held or name in USER_FIELDS]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        with S.computed_once(batch) as once:
+            schemas = [r["schema_id"] for r in once.where("schema_id is not null").select("schema_id").distinct().collect()]
+            new = {name for number in schemas for name in brings[number]} - set(columns())
+            if new:
+                spark.createDataFrame([(name,) for name in sorted(new)], "name string").coalesce(1).write.mode("append").parquet(added)
+            S.only_new(spark, once, table, LINEAGE).select(*LINEAGE, *columns()).write.mode("append").parquet(table)
+
+    S.run_stream(rows, sink, f"{base}/_checkpoint", trigger)
+    places = [T.StructField(name, kind) for name, kind in zip(LINEAGE, (T.StringType(), T.IntegerType(), T.LongType()))]
+    widened = T.StructType([*places, *(T.StructField(name, types[name]) for name in columns())])
+    return spark.read.schema(widened).parquet(table) if S.path_exists(spark, table) else spark.createDataFrame([], widened)
+
+
 def _resolvable_ids(registry, reader) -> list[int]:
     return [sid for sid, w in registry.avro.items() if can_read(reader, w)]
 
@@ -249,7 +294,7 @@ def watermarked_hourly_counts(
     out = f"{base}/table"
     q = (
         agg.writeStream.format("parquet").outputMode("append").option("path", out)
-        .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start()
+        .option("checkpointLocation", f"{base}/_checkpoint").trigger(**(trigger or {"availableNow": True})).start()
     )
     q.awaitTermination()
     return spark.read.schema("topic string, window_start timestamp, window_end timestamp, signups bigint").parquet(out)

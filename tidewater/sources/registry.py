@@ -129,6 +129,14 @@ def schema_version(schema_versions: DataFrame, subject: str, version: int) -> An
     return parse_schema(row[0].schema_str)
 
 
+def schema_id_of(schema_versions: DataFrame, subject: str, version: int) -> int:
+    """The id of one pinned subject version."""
+    row = schema_versions.where((F.col("subject") == subject) & (F.col("version") == version)).select("schema_id").first()
+    if row is None:
+        raise RegistryError(f"subject {subject!r} has no version {version}")
+    return int(row.schema_id)
+
+
 def versions_in_order(schema_versions: DataFrame) -> DataFrame:
     """Live Avro versions of every subject with the previous live version beside each."""
     live = schema_versions.where(~F.col("deleted") & (F.upper("schema_type") == "AVRO"))

@@ -29,7 +29,7 @@ def read_topic_stream(
 ) -> DataFrame:
     """A topic as a streaming DataFrame of envelopes, from the earliest offset.
 
-    With ``kafka_servers`` the Kafka source subscribes to ``topic``;
+    With ``kafka_servers`` the Kafka source subscribes to ``topic``, or to all topics;
     otherwise ``path`` is a Parquet folder (or file) of landed messages and
     the topic is selected with a filter.  The per-trigger limits bound the
     size of each micro-batch.
@@ -38,7 +38,7 @@ def read_topic_stream(
         reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", kafka_servers)
-            .option("subscribe", topic)
+            .option(*(("subscribe", topic) if topic else ("subscribePattern", ".*")))
             .option("startingOffsets", "earliest")
         )
         if max_offsets_per_trigger:
