@@ -25,6 +25,8 @@ HEX = r"[0-9a-f]+"
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 WINDOW = 20
+#: Windows that are measured one after the other.
+STRETCH = 108
 #: Least bits per character in some window, by the characters of the whole string.
 HEX_BITS, MIXED_BITS = 3.0, 3.8
 #: Strings that look random or long but are not secrets: plain words, numbers, UUIDs and the sample keys of cloud manuals.
@@ -59,30 +61,34 @@ def find_spans(text: Column, pattern: str) -> Column:
 
 
 def highest_entropy(text: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of any window of an ASCII string."""
-    codes = F.transform(F.split(text, ""), F.ascii)
+    """The highest Shannon entropy, in bits per character, of any window of an ASCII string.
 
+    Long strings are read in stretches that overlap by all but one character of a window,
+    so the time grows with the length alone.
+    """
+    stretch = F.lit(f"(?=(.{{{window},{STRETCH + window - 1}}})).{{1,{STRETCH}}}")
+    return F.coalesce(F.array_max(F.transform(F.regexp_extract_all(text, stretch, F.lit(1)), lambda part: _highest_entropy(part, window))), F.lit(0.0))
+
+
+def _highest_entropy(text: Column, window: int) -> Column:
     def weight(count: Column) -> Column:
         return F.when(count > 0, count * F.log2(count)).otherwise(F.lit(0.0))
 
-    def step(state: Column, place: Column) -> Column:
-        entering = F.element_at(state["codes"], place)
-        leaving = F.when(place > window, F.element_at(state["codes"], F.greatest(place - window, F.lit(1)))).otherwise(F.lit(-1))
-        was_in = F.element_at(state["counts"], entering + 1)
-        was_out = F.when(leaving >= 0, F.element_at(state["counts"], F.greatest(leaving, F.lit(0)) + 1)).otherwise(F.lit(0))
-        change = F.when(entering == leaving, F.lit(0.0)).otherwise(
-            weight(was_in + 1) - weight(was_in) + F.when(leaving >= 0, weight(was_out - 1) - weight(was_out)).otherwise(F.lit(0.0))
-        )
-        total = state["total"] + change
-        counts = F.transform(state["counts"], lambda c, code: c + (code == entering).cast("int") - (code == leaving).cast("int"))
+    def step(state: Column, entering: Column) -> Column:
+        recent = state["recent"]
+        full, leaving = F.char_length(recent) == window, F.substring(recent, 1, 1)
+        count = lambda sign: F.char_length(recent) - F.char_length(F.replace(recent, sign, F.lit("")))
+        gained = weight(count(entering) + 1) - weight(count(entering))
+        lost = F.when(full, weight(count(leaving) - 1) - weight(count(leaving))).otherwise(F.lit(0.0))
+        total = state["total"] + F.when(full & (entering == leaving), F.lit(0.0)).otherwise(gained + lost)
         bits = F.log2(F.lit(float(window))) - total / window
         return F.struct(
-            state["codes"].alias("codes"), counts.alias("counts"), total.alias("total"),
-            F.when(place >= window, F.greatest(state["bits"], bits)).otherwise(state["bits"]).alias("bits"),
+            F.concat(F.when(full, F.substring(recent, 2, window)).otherwise(recent), entering).alias("recent"), total.alias("total"),
+            F.when(F.char_length(recent) >= window - 1, F.greatest(state["bits"], bits)).otherwise(state["bits"]).alias("bits"),
         )
 
-    start = F.struct(codes.alias("codes"), F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("bits"))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(text)), start, step, lambda s: s["bits"])
+    start = F.struct(F.lit("").alias("recent"), F.lit(0.0).alias("total"), F.lit(0.0).alias("bits"))
+    return F.aggregate(F.split(text, ""), start, step, lambda s: s["bits"])
 
 
 def is_allowed(text: Column) -> Column:
@@ -108,7 +114,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     An entropy span is the random string alone and may lie inside another span.
     Null and empty texts have no spans; repeated rows are scanned each on its own;
-    an empty table gives an empty result; other columns are ignored.
+    an empty table gives an empty result; other columns are ignored.  Long strings, such as
+    embedded files, are measured whole.
     """
     text = F.coalesce("text", F.lit(""))
     value = F.regexp_extract
