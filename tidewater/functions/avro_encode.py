@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -282,3 +283,41 @@ def encode_json(df: DataFrame, schema: str, schema_id: int, text: str = "json")
             yield pa.record_batch([*batch.columns, pa.array(map(change, batch[text].to_pylist()), pa.binary())], [*batch.schema.names, "new_value"])
 
     return df.mapInArrow(run, T.StructType([*df.schema, T.StructField("new_value", T.BinaryType())]))
+
+
+#: Avro types of column types, as schemas write them.
+AVRO_TYPES = {
+    T.BooleanType(): "boolean", T.IntegerType(): "int", T.LongType(): "long", T.FloatType(): "float", T.DoubleType(): "double",
+    T.StringType(): "string", T.BinaryType(): "bytes", T.DateType(): {"type": "int", "logicalType": "date"},
+    T.TimestampType(): {"type": "long", "logicalType": "timestamp-micros"}, T.TimestampNTZType(): {"type": "long", "logicalType": "timestamp-micros"},
+}
+
+
+def record_schema(name: str, columns: T.StructType, required: tuple[str, ...] = ()) -> dict:
+    """The Avro record of a table's columns, each of which may be null unless ``required``."""
+    fields = [{"name": c.name, "type": AVRO_TYPES[c.dataType] if c.name in required else ["null", AVRO_TYPES[c.dataType]]} for c in columns]
+    return {"type": "record", "name": name, "fields": fields}
+
+
+def encode_columns(df: DataFrame, schema: dict, name: str) -> DataFrame:
+    """``df`` with ``name``: the columns that the fields of a record schema name, as one Avro datum.
+
+    Each distinct value of a batch's column is encoded once; Arrow joins the fields of all rows.
+    """
+
+    def encoded(column: pa.Array, avro: dict) -> pa.Array:
+        if pa.types.is_temporal(column.type):
+            column = column.cast(pa.int32() if pa.types.is_date32(column.type) else pa.int64())
+        coded = column.dictionary_encode()
+        values = [encode(avro, value) for value in coded.dictionary.to_pylist()]
+        if column.null_count:
+            values.append(encode(avro, None))
+        return pa.array(values, pa.binary()).take(coded.indices.fill_null(len(values) - 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fields = parse_schema(json.dumps(schema))["fields"]
+        for batch in batches:
+            parts = [encoded(batch[f["name"]], f["type"]) for f in fields]
+            yield pa.record_batch([*batch.columns, pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.binary()))], [*batch.schema.names, name])
+
+    return df.mapInArrow(run, T.StructType([*df.schema, T.StructField(name, T.BinaryType())]))

@@ -117,3 +117,20 @@ def runs(
     )
     out = inner.join(heads, [key, "_rb"], "left").withColumn("valid_to", F.coalesce("valid_to", "_next_head"))
     return out.select(key, F.col("run_no").cast("int").alias("run_no"), value, "valid_from", "valid_to", F.col("messages").cast("bigint"))
+
+
+def first_at_or_after(rows: DataFrame, events: DataFrame, keys: list[str], at: str, width: int) -> DataFrame:
+    """``rows`` with ``found``: of the events of the same ``keys``, the first whose ``at`` is not below the row's.
+
+    ``at`` is an integer column of both; ``found`` is a struct of it and the event's other
+    columns, NULL where no event follows.  The search runs inside slots of ``width``, and a
+    summary with one row per slot gives the first event of all later ones, so no window
+    holds more than one slot of a key.
+    """
+    event = F.struct(at, *[c for c in events.columns if c not in (at, *keys)])
+    marks = events.groupBy(*keys, at).agg(F.min(event).alias("_event"))
+    both = rows.withColumn("_row", F.lit(True)).unionByName(marks, allowMissingColumns=True).withColumn("_s", F.floor(F.col(at) / width))
+    later = Window.partitionBy(*keys).orderBy(F.desc("_s")).rowsBetween(Window.unboundedPreceding, -1)
+    slots = both.groupBy(*keys, "_s").agg(F.min("_event").alias("_first")).select(*keys, "_s", F.min("_first").over(later).alias("_later"))
+    here = both.withColumn("_here", F.min("_event").over(Window.partitionBy(*keys, "_s").orderBy(F.desc(at)))).where("_row")
+    return here.join(slots, [*keys, "_s"]).select(*rows.columns, F.coalesce("_here", "_later").alias("found"))

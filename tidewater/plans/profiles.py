@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tidewater.functions.avro_encode import reencode
 from tidewater.functions.avro_rows import decode_nested
 from tidewater.operators.decoding import decode_by_header, decode_key
+from tidewater.operators.keyed import MICROS_PER_MINUTE, first_at_or_after
 from tidewater.plans import streams
 from tidewater.plans.streams import IDS, LINEAGE, Trigger, current_reviews
 from tidewater.sources.registry import latest_value_schema, load_registry, schema_id_of
@@ -89,6 +90,74 @@ def profile_table_sync(spark: SparkSession, root: str, work: str | None = None,
     return final.where("status = 'decoded'").select("account_key", *PROFILE.names)
 
 
+def profile_change_feed(spark: SparkSession, root: str, since: str = "2026-05-11T00:00:00Z", until: str | None = None) -> DataFrame:
+    """The profiles created, changed or deleted between two moments, with their new values.
+
+    A moment's state is what had landed before it; without ``until`` it is all that has.
+    Both states come from one pass over the messages.
+    """
+    messages, compared = _with_account(spark, root, decoded_profiles(spark, root)), F.struct("status", *PROFILE.names)
+
+    def state(moment: str | None) -> Column:
+        order = F.struct(*NEWEST)
+        return F.max_by(compared, order if moment is None else F.when(F.col("landed_at") < F.lit(moment).cast("timestamp"), order))
+
+    both = messages.groupBy("account_key").agg(state(since).alias("old"), state(until).alias("new"))
+    there = lambda side: F.coalesce(F.col(f"{side}.status") == "decoded", F.lit(False))
+
+    def value(side: str, field: T.StructField) -> Column:
+        column = F.col(f"{side}.{field.name}")
+        return F.sort_array(F.map_entries(column)) if isinstance(field.dataType, T.MapType) else column
+
+    differing = F.array_sort(F.array_compact(F.array(*(F.when(~value("old", f).eqNullSafe(value("new", f)), F.lit(f.name)) for f in PROFILE))))
+    change = F.when(there("old") & there("new"), "update").when(there("new"), "insert").when(there("old"), "delete")
+    changes = both.withColumn("change", change).withColumn("changed_fields", F.when(F.col("change") == "update", differing))
+    return changes.where("change is not null and (changed_fields is null or size(changed_fields) > 0)").select(
+        "account_key", "change", "changed_fields", *(F.when(F.col("change") != "delete", F.col(f"new.{name}")).alias(name) for name in PROFILE.names)
+    )
+
+
+SIGNUP_PROFILES = "topic string, partition int, offset long, account_key string, signup_at timestamp, profile_at timestamp"
+
+
+def signup_profile_join(spark: SparkSession, root: str, hours: int = 24, work: str | None = None, trigger: Trigger = None, **limits) -> DataFrame:
+    """Join the streams of signups and profiles: the first profile of the same account within ``hours`` of each signup.
+
+    A batch is stored first, and then the accounts it names are matched again around its
+    time span.  A signup whose match changes gets a further row, of which the earliest
+    profile counts; so messages may land in any order, and a replayed batch changes nothing.
+    """
+    base, span = work or fresh_dir(spark, "signup-profiles"), hours * 3_600_000_000
+    seen, matches = f"{base}/seen", f"{base}/matches"
+    columns = [*IDS, "timestamp", "key"]
+    signups = S.read_topic_stream(spark, table_path(root, "topic_messages"), **limits).where("value is not null")
+    if "kafka_servers" in limits:
+        signups = signups.where("topic <> 'account-profiles'")
+    profiles = S.read_topic_stream(spark, table_path(root, "profile_messages"), topic="account-profiles", **limits).where("value is not null")
+    both = signups.select(*columns, F.lit(True).alias("signup")).unionByName(profiles.select(*columns, F.lit(False).alias("signup")))
+    keyed = decode_key(both, load_registry(read_table(spark, root, "schema_versions"))).where("key_format = 'avro'")
+    rows = keyed.select(*IDS, "signup", F.col("msg_key").alias("account_key"), F.unix_micros("timestamp").alias("at"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        with S.computed_once(batch) as once:
+            low, high = once.agg(F.min("at"), F.max("at")).first()
+            if low is None:
+                return
+            once.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(seen)
+            near = spark.read.parquet(seen).where(F.col("at").between(low - span, high + span)).join(once.select("account_key").distinct(), "account_key", "left_semi")
+            events = near.where("not signup").select("account_key", "at", "batch_id")
+            found = first_at_or_after(near.where("signup").drop("signup").distinct(), events, ["account_key"], "at", MICROS_PER_MINUTE)
+            in_time = F.when(F.col("found.at") <= F.col("at") + span, F.col("found.at"))
+            changed = (F.col("batch_id") == batch_id) | ((F.col("found.batch_id") == batch_id) & in_time.isNotNull())
+            found.where(changed).select(*IDS, "account_key", "at", in_time.alias("profile")).write.mode("append").parquet(matches)
+
+    S.run_stream(rows, sink, f"{base}/_checkpoint", trigger)
+    if not S.path_exists(spark, matches):
+        return spark.createDataFrame([], SIGNUP_PROFILES)
+    best = spark.read.parquet(matches).groupBy(*IDS, "account_key", "at").agg(F.min("profile").alias("profile"))
+    return best.select(*IDS, "account_key", F.timestamp_micros("at").alias("signup_at"), F.timestamp_micros("profile").alias("profile_at"))
+
+
 def topic_schema_upgrade(
     spark: SparkSession, root: str, subject: str = "account-profiles-value", version: int | None = None, target: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.avro_encode import encode_json
 from tidewater.operators import records as R
+from tidewater.operators.publishing import append_once, remembered
 from tidewater.plans.registry_jobs import registered_schema_id
 from tidewater.sources.registry import load_registry
 from tidewater.sources.tables import fresh_dir, read_table
@@ -96,16 +97,17 @@ def publish_rejection_summary(spark: SparkSession, root: str) -> DataFrame:
         return out.groupBy("topic", "outcome").agg(F.count(F.lit(1)).alias("requests"))
 
 
-def signup_bulk_publish(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def signup_bulk_publish(spark: SparkSession, root: str, target: str | None = None, batch: str | None = None) -> DataFrame:
     """Publish every valid request as a keyed, framed Avro message on its topic.
 
     Returns one row per request with its outcome and, for published ones,
     the message key, partition, offset and framed key and value in hex.
     The partition is a hash of the key over the topic's partitions; offsets
-    continue each partition's log in request order.  Keys are drawn once
-    and materialised, so a retried write reuses them.  The published
-    messages are appended to the topic log at ``target`` (a fresh folder
-    under the shared root by default).
+    continue each partition's log in request order.  The published
+    messages are appended to the topic log at ``target``.  The folder ``batch``
+    fixes their keys and offsets before that, so a failed call repeated with
+    the same folders appends each message once, under the same key.  Both are
+    fresh folders under the shared root by default.
     """
     with R.duplicate_members_last_wins(spark):
         out = _outcomes(spark, root)
@@ -113,16 +115,18 @@ def signup_bulk_publish(spark: SparkSession, root: str, target: str | None = Non
     parts = log.groupBy("topic").agg(F.sort_array(F.collect_set("partition")).alias("__parts"))
     ends = log.groupBy("topic", "partition").agg(F.max("offset").alias("__end"))
     ok = F.col("outcome") == "published"
-    keyed = R.with_message_key(out.where(ok))
-    keyed = materialize(spark, keyed.select("request_id", "topic", "msg_key", *R.RECORD_FIELDS), "publish-keys")
+    base = batch or fresh_dir(spark, "publish-batch")
+    keyed = remembered(spark, f"{base}/keys", lambda: R.with_message_key(out.where(ok)).select("request_id", "topic", "msg_key", *R.RECORD_FIELDS))
     placed = keyed.join(parts, "topic", "left").withColumn(
         "partition",
         F.element_at("__parts", (F.pmod(F.xxhash64("msg_key"), F.size("__parts")) + 1).cast("int")),
     )
     seq = R.blocked_row_number(placed, ["topic", "partition"], ["request_id"])
-    pub = seq.join(ends, ["topic", "partition"], "left").withColumn(
+    numbered = seq.join(ends, ["topic", "partition"], "left").withColumn(
         "offset", F.coalesce(F.col("__end"), F.lit(-1)) + F.col("seq")
     )
+    placed = numbered.select("request_id", "topic", "partition", "offset", "msg_key", *R.RECORD_FIELDS)
+    pub = remembered(spark, f"{base}/places", lambda: placed)
     pub = pub.withColumn("__key", R.encode_key(F.col("msg_key"), KEY_SCHEMA_ID)).withColumn(
         "__value", R.encode_record(VALUE_SCHEMA_ID)
     )
@@ -130,7 +134,7 @@ def signup_bulk_publish(spark: SparkSession, root: str, target: str | None = Non
         F.col("__key").alias("key"), F.col("__value").alias("value"), "topic", "partition", "offset",
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
     )
-    messages.write.mode("append").parquet(target or fresh_dir(spark, "published-messages"))
+    append_once(spark, messages, target or fresh_dir(spark, "published-messages"))
     published = pub.select(
         "request_id", "topic", F.lit("published").alias("status"), F.lit(None).cast("string").alias("reason"),
         F.col("msg_key").alias("key"), F.col("partition").cast("int"), F.col("offset").cast("bigint"),

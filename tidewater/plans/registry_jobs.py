@@ -48,21 +48,21 @@ def schema_compatibility_check(spark: SparkSession, root: str) -> DataFrame:
     return pairs.select("subject", "version", "previous_version", _compatible("schema_str", "previous_schema_str").alias("compatible"))
 
 
-def register_schema(spark: SparkSession, registry: DataFrame, subject: str, schema_text: str) -> DataFrame:
+def register_schema(spark: SparkSession, registry: DataFrame, subject: str, schema_text: str, first_id: int = 1) -> DataFrame:
     """The registry after registering ``schema_text`` under ``subject``.
 
     An identical live version of the subject (equal JSON values) means no
     change.  Otherwise a new version 1 + the subject's highest (deleted ones
     counted) is added, reusing the id of any identical schema in the
-    registry, else 1 + the highest id.  Returns all registry rows with a
-    ``registered`` flag on the added row.
+    registry, else 1 + the highest id, or ``first_id`` in an empty registry.
+    Returns all registry rows with a ``registered`` flag on the added row.
     """
     same = _canonical("schema_str") == F.lit(json.dumps(json.loads(schema_text), sort_keys=True))
     mine = F.col("subject") == subject
     state = registry.select("version", "schema_id", "deleted", mine.alias("mine"), F.coalesce(same, F.lit(False)).alias("same")).agg(
         F.coalesce(F.bool_or(F.col("mine") & F.col("same") & ~F.col("deleted")), F.lit(False)).alias("known"),
         (F.coalesce(F.max(F.when(F.col("mine"), F.col("version"))), F.lit(0)) + 1).alias("version"),
-        F.coalesce(F.min(F.when(F.col("same"), F.col("schema_id"))), F.max("schema_id") + 1, F.lit(1)).alias("schema_id"),
+        F.coalesce(F.min(F.when(F.col("same"), F.col("schema_id"))), F.max("schema_id") + 1, F.lit(first_id)).alias("schema_id"),
     )
     added = state.where(~F.col("known")).select(
         F.lit(subject).alias("subject"), "version", "schema_id", F.lit("AVRO").alias("schema_type"), F.lit(schema_text).alias("schema_str"),
@@ -71,12 +71,17 @@ def register_schema(spark: SparkSession, registry: DataFrame, subject: str, sche
     return registry.withColumn("registered", F.lit(False)).unionByName(added)
 
 
-def registered_schema_id(spark: SparkSession, registry: DataFrame, subject: str, schema_text: str) -> int:
-    """The id of ``schema_text`` under ``subject``; where it is new it is registered first, in a new version of the registry."""
-    after = register_schema(spark, registry, subject, schema_text)
+def registered_schema_id(spark: SparkSession, registry: DataFrame, subject: str, schema_text: str, table: str | None = None, first_id: int = 1) -> int:
+    """The id of ``schema_text`` under ``subject``; where it is new it is registered first.
+
+    The new row is appended to the registry at ``table``; without one, a new version of the registry is written.
+    """
+    after = register_schema(spark, registry, subject, schema_text, first_id)
     same = _canonical("schema_str") == F.lit(json.dumps(json.loads(schema_text), sort_keys=True))
     found = after.where((F.col("subject") == subject) & ~F.col("deleted") & same).orderBy("version").select("schema_id", "registered").first()
-    if found["registered"]:
+    if found["registered"] and table:
+        after.where("registered").drop("registered").write.mode("append").parquet(table)
+    elif found["registered"]:
         after.write.parquet(fresh_dir(spark, "schema-registry"))
     return int(found["schema_id"])
 
