@@ -48,15 +48,17 @@ def _entries(entries: dict[str, bytes]) -> bytes:
     return _block([_sized(key) + value for key, value in keyed])
 
 
-def _fits(kind: str, value: Any) -> bool:
-    """Whether a plain value can stand for a primitive type."""
-    whole = isinstance(value, int) and not isinstance(value, bool)
-    return {
-        "null": value is None, "boolean": isinstance(value, bool), "int": whole and -(1 << 31) <= value < 1 << 31, "long": whole and -(1 << 63) <= value < 1 << 63,
-        "float": whole or isinstance(value, float), "double": whole or isinstance(value, float), "string": isinstance(value, str),
-        "bytes": isinstance(value, (bytes, str)), "fixed": isinstance(value, (bytes, str)), "enum": isinstance(value, str),
-        "array": isinstance(value, list), "map": isinstance(value, dict), "record": isinstance(value, dict),
-    }[kind]
+def _whole(value: Any, bits: int) -> bool:
+    return isinstance(value, int) and not isinstance(value, bool) and -(1 << bits) <= value < 1 << bits
+
+
+#: Whether a plain value can stand for a type.
+FITS: dict[str, Callable[[Any], bool]] = {
+    "null": lambda v: v is None, "boolean": lambda v: isinstance(v, bool), "int": lambda v: _whole(v, 31), "long": lambda v: _whole(v, 63),
+    "float": lambda v: isinstance(v, (int, float)) and not isinstance(v, bool), "double": lambda v: isinstance(v, (int, float)) and not isinstance(v, bool),
+    "string": lambda v: isinstance(v, str), "bytes": lambda v: isinstance(v, (bytes, str)), "fixed": lambda v: isinstance(v, (bytes, str)),
+    "enum": lambda v: isinstance(v, str), "array": lambda v: isinstance(v, list), "map": lambda v: isinstance(v, dict), "record": lambda v: isinstance(v, dict),
+}
 
 
 def encode(avro: dict, value: Any) -> bytes:
@@ -68,12 +70,14 @@ def encode(avro: dict, value: Any) -> bytes:
     kind = avro["type"]
     if kind == "union":
         for number, branch in enumerate(avro["branches"]):
+            if not FITS[branch["type"]](value):
+                continue
             try:
                 return varint(number) + encode(branch, value)
             except Unfit:
                 continue
         raise Unfit(value)
-    if not _fits(kind, value):
+    if not FITS[kind](value):
         raise Unfit(value)
     if kind == "record":
         return b"".join(encode(f["type"], value[f["name"]]) if f["name"] in value else _default(f) for f in avro["fields"])
@@ -100,7 +104,9 @@ def encode(avro: dict, value: Any) -> bytes:
         if value not in avro["symbols"]:
             raise Unfit(value)
         return varint(avro["symbols"].index(value))
-    return {"null": lambda: b"", "boolean": lambda: bytes([value]), "string": lambda: _sized(value.encode("utf-8", "replace"))}[kind]()
+    if kind == "string":
+        return _sized(value.encode("utf-8", "replace"))
+    return b"" if kind == "null" else bytes([value])
 
 
 def _default(field: dict) -> bytes:
