@@ -11,7 +11,8 @@ from tidewater.operators.messages import IDENTITY
 from tidewater.streaming.sinks import only_new
 
 
-def _finished(spark: SparkSession, folder: str) -> list[str]:
+def finished(spark: SparkSession, folder: str) -> list[str]:
+    """The folders in ``folder`` that a write has finished, by name."""
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
     return sorted(str(status.getPath().getParent()) for status in found or [])
@@ -23,9 +24,9 @@ def remembered(spark: SparkSession, folder: str, make: Callable[[], DataFrame])
     Random keys and offsets are thus drawn once for all repetitions of a run.  A call that
     fails leaves an unfinished attempt behind, which is never read.
     """
-    if not _finished(spark, folder):
+    if not finished(spark, folder):
         make().write.parquet(f"{folder}/{uuid.uuid4().hex}")
-    return spark.read.parquet(_finished(spark, folder)[0])
+    return spark.read.parquet(finished(spark, folder)[0])
 
 
 def append_once(spark: SparkSession, messages: DataFrame, log: str) -> None:
