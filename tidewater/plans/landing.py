@@ -116,14 +116,16 @@ def email_upsert_merge(spark: SparkSession, root: str, topic: str = "account-req
     return spark.read.parquet(path)
 
 
-def table_merge_schema(spark: SparkSession, root: str, topic: str = "account-requests") -> DataFrame:
+def table_merge_schema(spark: SparkSession, root: str, topic: str = "account-requests", view: str = "user_table") -> DataFrame:
     """Append decoded messages carrying ``age`` to a copy of the user table,
-    widening its schema so older rows read NULL for the new column."""
+    widening its schema so older rows read NULL for the new column.
+
+    The temporary view ``view`` is replaced by one with the new column."""
     target = copy_table(spark, read_table(spark, root, "landed_users"), fresh_dir(spark, "user-table"))
     new = _new_messages(spark, root, topic, [*USER_FIELDS, "age"]).select(
         *USER_FIELDS, "age", F.col("topic").alias("_topic"), F.col("partition").alias("_partition"), F.col("offset").alias("_offset")
     )
-    table = append_merging_schema(spark, target, new)
+    table = append_merging_schema(spark, target, new, view)
     return table.select(*USER_FIELDS, "age", *LINEAGE)
 
 
