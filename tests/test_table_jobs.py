@@ -164,6 +164,12 @@ def newest_profiles(spark):
     return {name: m for name, (_, m) in newest.items()}, readable
 
 
+def test_profile_table_has_the_newest_profile_of_live_accounts(spark, newest_profiles):
+    names = profiles.PROFILE.names
+    expected = [(name, *(m[c] for c in names)) for name, m in newest_profiles[0].items() if m["status"] == "decoded"]
+    assert bag(profiles.profile_table_sync(spark, data_dir("odd")).collect()) == bag(expected)
+
+
 def test_rows_of_deleted_accounts_are_erased(spark, log, newest_profiles):
     deleted = {name for name, m in newest_profiles[0].items() if m["value"] is None}
     erased = {m.place for m in log if m.name in deleted}

@@ -156,6 +156,38 @@ def spark_type(avro: Any) -> T.DataType:
     raise SchemaError(f"no Spark type for {kind!r}")
 
 
+def value_type(avro: Any) -> T.DataType:
+    """Like :func:`spark_type`, with dates, timestamps and decimals for the logical types."""
+    named = {"date": T.DateType(), "timestamp-millis": T.TimestampType(), "timestamp-micros": T.TimestampType()}
+    kind, logical = avro["type"], avro.get("logicalType")
+    if logical in named:
+        return named[logical]
+    if logical == "decimal":
+        return T.DecimalType(avro["precision"], avro.get("scale", 0))
+    if kind == "record":
+        return T.StructType([T.StructField(f["name"], value_type(f["type"])) for f in avro["fields"]])
+    if kind == "array":
+        return T.ArrayType(value_type(avro["items"]))
+    if kind == "map":
+        return T.MapType(T.StringType(), value_type(avro["values"]))
+    single = non_null_branch(avro) if kind == "union" else None
+    return spark_type(avro) if single is None else value_type(single)
+
+
+def widened(held: T.DataType, new: T.DataType) -> T.DataType:
+    """``held`` with the fields that only ``new`` has, at every level; where types differ, ``held`` stays."""
+    if isinstance(held, T.StructType) and isinstance(new, T.StructType):
+        types = {f.name: f.dataType for f in held}
+        for f in new:
+            types[f.name] = widened(types[f.name], f.dataType) if f.name in types else f.dataType
+        return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+    if isinstance(held, T.ArrayType) and isinstance(new, T.ArrayType):
+        return T.ArrayType(widened(held.elementType, new.elementType))
+    if isinstance(held, T.MapType) and isinstance(new, T.MapType):
+        return T.MapType(held.keyType, widened(held.valueType, new.valueType))
+    return held
+
+
 def record_fields(avro: Any) -> list[dict]:
     """Top-level fields of a record schema (empty for non-record schemas)."""
     return list(avro["fields"]) if avro.get("type") == "record" else []

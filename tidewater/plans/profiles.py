@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions import wire
 from tidewater.functions.avro_encode import reencode
 from tidewater.functions.avro_rows import decode_nested
+from tidewater.functions.avro_schema import value_type, widened
+from tidewater.operators.buckets import read_keyed, row_type, upsert
 from tidewater.operators.decoding import decode_by_header, decode_key
 from tidewater.operators.keyed import MICROS_PER_MINUTE, first_at_or_after
 from tidewater.plans import streams
@@ -28,10 +32,10 @@ PROFILE = (
 NEWEST = ("timestamp", "partition", "offset", "landed_at", "value")
 
 
-def decoded_profiles(spark: SparkSession, root: str, messages: DataFrame | None = None) -> DataFrame:
+def decoded_profiles(spark: SparkSession, root: str, messages: DataFrame | None = None, fields: T.StructType = PROFILE) -> DataFrame:
     """Profile messages with ``status``, ``reason`` and the profile's fields."""
     texts = load_registry(read_table(spark, root, "profile_schemas")).texts
-    return decode_nested(read_table(spark, root, "profile_messages") if messages is None else messages, texts, PROFILE)
+    return decode_nested(read_table(spark, root, "profile_messages") if messages is None else messages, texts, fields)
 
 
 def decode_nested_values(spark: SparkSession, root: str) -> DataFrame:
@@ -45,9 +49,9 @@ def _with_account(spark: SparkSession, root: str, decoded: DataFrame) -> DataFra
     return keyed.where("key_format = 'avro' and status <> 'rejected'").withColumnRenamed("msg_key", "account_key")
 
 
-def _newest(messages: DataFrame) -> DataFrame:
+def _newest(messages: DataFrame, fields: T.StructType = PROFILE) -> DataFrame:
     """The deciding message of every account."""
-    kept = [c for c in ("status", *NEWEST, *PROFILE.names) if c in messages.columns]
+    kept = ("status", *NEWEST, *fields.names)
     return messages.groupBy("account_key").agg(F.max_by(F.struct(*kept), F.struct(*NEWEST)).alias("m")).select("account_key", "m.*")
 
 
@@ -56,38 +60,45 @@ def current_profiles(spark: SparkSession, root: str) -> DataFrame:
     return _newest(_with_account(spark, root, decoded_profiles(spark, root)))
 
 
+def _brought_fields(messages: DataFrame, schemas: DataFrame, known: T.StructType) -> T.StructType:
+    """``known`` with the fields that the schemas named by ``messages`` add; recursive ones add none."""
+    registry = load_registry(schemas)
+    for row in messages.select(wire.header_schema_id(F.col("value")).alias("id")).distinct().orderBy("id").collect():
+        if (avro := registry.avro.get(row["id"])) and avro["type"] == "record":
+            with contextlib.suppress(RecursionError):
+                known = widened(known, value_type(avro))
+    return known
+
+
 def profile_table_sync(spark: SparkSession, root: str, work: str | None = None, trigger: Trigger = None, **limits) -> DataFrame:
     """Follow the profile topic as a stream and keep one row per live account.
 
-    Each batch is merged with the last version of the table and written as the next
-    one, so a replayed batch writes the same version again.  Deletions stay as marks,
-    as an older profile may land after them.  Unreadable messages go to
-    ``quarantine`` with their reason.  ``work``, ``trigger`` and ``limits`` are those
-    of :mod:`tidewater.plans.streams`.
+    A batch writes only what it changes (:mod:`tidewater.operators.buckets`).  The table gains
+    a column when a message's schema first brings its field.  Deletions stay as marks, as an
+    older profile may land after them.  Unreadable messages go to ``quarantine`` with their
+    reason.  ``work``, ``trigger`` and ``limits`` are those of :mod:`tidewater.plans.streams`.
     """
     base = work or fresh_dir(spark, "profiles")
+    table = f"{base}/accounts"
     source = S.read_topic_stream(spark, table_path(root, "profile_messages"), topic="account-profiles", **limits)
 
-    def version(before: int) -> DataFrame | None:
-        if not S.path_exists(spark, f"{base}/accounts"):
-            return None
-        held = spark.read.option("mergeSchema", "true").parquet(f"{base}/accounts").where(F.col("batch_id") < before)
-        last = held.agg(F.max("batch_id")).first()[0]
-        return None if last is None else held.where(F.col("batch_id") == last).drop("batch_id")
+    def fields(before: int | None = None) -> T.StructType:
+        held = row_type(spark, table, before) or T.StructType()
+        return widened(PROFILE, T.StructType([f for f in held if f.name not in ("account_key", "status", *NEWEST)]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         with S.computed_once(batch) as once:
-            decoded = decoded_profiles(spark, root, once if "landed_at" in once.columns else once.withColumn("landed_at", F.col("timestamp")))
+            brought = _brought_fields(once, read_table(spark, root, "profile_schemas"), fields(batch_id))
+            decoded = decoded_profiles(spark, root, once if "landed_at" in once.columns else once.withColumn("landed_at", F.col("timestamp")), brought)
             decoded.where("status = 'rejected'").select(*IDS, "reason", "value").write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
-            rows, before = _newest(_with_account(spark, root, decoded)), version(batch_id)
-            merged = rows if before is None else _newest(rows.unionByName(before, allowMissingColumns=True))
-            merged.write.mode("overwrite").parquet(f"{base}/accounts/batch_id={batch_id}")
+            upsert(_with_account(spark, root, decoded), table, "account_key", lambda rows: _newest(rows, brought), batch_id)
 
     S.run_stream(source, sink, f"{base}/_checkpoint", trigger)
-    final = version(1 << 62)
-    if final is None:
-        return spark.createDataFrame([], T.StructType([T.StructField("account_key", T.StringType()), *PROFILE]))
-    return final.where("status = 'decoded'").select("account_key", *PROFILE.names)
+    final = fields()
+    held = read_keyed(spark, table, lambda rows: _newest(rows, final))
+    if held is None:
+        return spark.createDataFrame([], T.StructType([T.StructField("account_key", T.StringType()), *final]))
+    return held.where("status = 'decoded'").select("account_key", *final.names)
 
 
 def profile_change_feed(spark: SparkSession, root: str, since: str = "2026-05-11T00:00:00Z", until: str | None = None) -> DataFrame:
