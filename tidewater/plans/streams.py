@@ -24,6 +24,7 @@ from tidewater.operators import messages as M
 from tidewater.operators import records as R
 from tidewater.operators.decoding import SIGNUP_FIELDS, decode_by_header, decode_key, decode_pinned, registry_fields
 from tidewater.operators.schemas import can_read
+from tidewater.operators.seen import RANGES, unseen, with_seen
 from tidewater.operators.tables import copy_table
 from tidewater.plans.decoded import trim_ws
 from tidewater.sources.registry import latest_value_schema, load_registry
@@ -228,10 +229,9 @@ def stream_signup_counts_by_topic(
     """Running per-topic counts of decoded, tombstone and rejected messages.
 
     A message counts once in whatever batches its deliveries land.  The job keeps
-    the positions it has counted beside the counts, and looks a batch up only in
-    that batch's own offset ranges.  Both are written per micro-batch under the
-    batch id; a replayed batch finds its output and is skipped, so a restart never
-    counts twice.  Returns the counts after the last batch.
+    the ranges of offsets it has counted beside the counts.  Both are written per
+    micro-batch under the batch id; a replayed batch finds its output and is skipped,
+    so a restart never counts twice.  Returns the counts after the last batch.
     """
     reg = load_registry(read_table(spark, root, "schema_versions"))
     base = work or fresh_dir(spark, "stream-counts")
@@ -250,10 +250,12 @@ def stream_signup_counts_by_topic(
         done = f"{base}/counts/batch_id={batch_id}"
         if S.path_exists(spark, done):
             return
+        ranges = latest("counted", batch_id)
         with S.computed_once(batch) as once:
-            add(S.only_new(spark, once, f"{base}/counted", IDS, F.col("batch_id") < batch_id), batch_id, done)
+            add(once, spark.createDataFrame([], RANGES) if ranges is None else ranges, batch_id, done)
 
-    def add(fresh: DataFrame, batch_id: int, done: str) -> None:
+    def add(once: DataFrame, ranges: DataFrame, batch_id: int, done: str) -> None:
+        fresh = unseen(once, ranges)
         counts = fresh.groupBy("topic").agg(
             F.count_if(F.col("status") == "decoded").alias("decoded"),
             F.count_if(F.col("status") == "tombstone").alias("tombstones"),
@@ -265,7 +267,7 @@ def stream_signup_counts_by_topic(
                 *[F.sum(c).alias(c) for c in ("decoded", "tombstones", "rejected")]
             )
         counts = counts.withColumn("messages", F.col("decoded") + F.col("tombstones") + F.col("rejected"))
-        fresh.select(*IDS).write.mode("overwrite").parquet(f"{base}/counted/batch_id={batch_id}")
+        with_seen(ranges, once).write.mode("overwrite").parquet(f"{base}/counted/batch_id={batch_id}")
         counts.select("topic", *[F.col(c).cast("bigint") for c in ("decoded", "tombstones", "rejected", "messages")]).write.mode(
             "overwrite"
         ).parquet(done)

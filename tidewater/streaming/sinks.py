@@ -76,8 +76,8 @@ def batch_ranges(batch: DataFrame, topic: str, partition: str, offset: str) -> l
     return batch.groupBy(topic, partition).agg(F.min(offset).alias("lo"), F.max(offset).alias("hi")).collect()
 
 
-def only_new(spark: SparkSession, batch: DataFrame, table: str, ids: tuple[str, str, str] = ("_topic", "_partition", "_offset"), among: Column | None = None) -> DataFrame:
-    """Rows of ``batch`` whose lineage the table at ``table`` does not hold yet, in its rows ``among`` or in all."""
+def only_new(spark: SparkSession, batch: DataFrame, table: str, ids: tuple[str, str, str] = ("_topic", "_partition", "_offset")) -> DataFrame:
+    """Rows of ``batch`` whose lineage the table at ``table`` does not hold yet."""
     if not path_exists(spark, table):
         return batch
     t, p, o = ids
@@ -88,7 +88,7 @@ def only_new(spark: SparkSession, batch: DataFrame, table: str, ids: tuple[str,
     for r in ranges:
         c = (F.col(t) == r[t]) & (F.col(p) == r[p]) & F.col(o).between(r["lo"], r["hi"])
         cond = c if cond is None else cond | c
-    held = spark.read.parquet(table).where(cond if among is None else cond & among).select(t, p, o)
+    held = spark.read.parquet(table).where(cond).select(t, p, o)
     return batch.join(held, [t, p, o], "left_anti").select(batch.columns)
 
 
