@@ -9,12 +9,14 @@ file is split into ceil(length / target) files.  Everything else stays.
 
 from __future__ import annotations
 
-import json
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.publishing import finished
+
 DEFAULT_TARGET = 512 * 1024 * 1024
 
 
@@ -59,64 +61,72 @@ def summarize_plan(planned: DataFrame, target: int = DEFAULT_TARGET, table: str
     )
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p, jvm
+def _listed(spark: SparkSession, folders: list[str], table: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folders)
+    return files.select(F.col("_metadata.file_path").alias("file_path"), "length", F.lit(table).alias("table_name"))
 
 
-def list_data_files(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet data files of a table folder with their sizes, empty files included."""
-    return (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
-        .select(F.col("path").alias("file_path"), F.col("length"))
-        .withColumn("table_name", F.lit(path))
-    )
+def list_data_files(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    """The Parquet files that now make up the table at ``path`` with their sizes, empty files included.
+
+    With ``work``, the folder of :func:`compact_table`, files that it replaced are left out
+    and those that took their place are listed.
+    """
+    runs = finished(spark, f"{work}/replaced") if work else []
+    files = _listed(spark, [path, *(f"{work}/data/{run.rsplit('/', 1)[1]}" for run in runs)], path)
+    return files.join(spark.read.parquet(*runs), "file_path", "left_anti").select(files.columns) if runs else files
+
+
+def read_compacted(spark: SparkSession, path: str, work: str) -> DataFrame:
+    """The table at ``path`` through the files that :func:`compact_table` has left or written, and any added since."""
+    schema = spark.read.parquet(path).schema
+    files = [r["file_path"] for r in list_data_files(spark, path, work).select("file_path").collect()]
+    return spark.read.schema(schema).parquet(*map(unquote, files)) if files else spark.createDataFrame([], schema)
 
 
-def compact_table(spark: SparkSession, path: str, min_input_files: int = 5, target: int = DEFAULT_TARGET) -> dict:
-    """Bin-pack the Parquet files of the table folder at ``path``.
+def _output_groups(chosen: DataFrame, target: int) -> DataFrame:
+    """The first output file of every chosen file's rows, and over how many they are spread.
 
-    New files are staged in a fresh folder inside the table's parent; their
-    row count and checksum must equal those of the input files before the
-    swap.  The swap moves the new files in, then deletes the old ones; the
-    input list is kept in the staging folder so a rerun finishes an
-    interrupted swap.  Run it while no job writes to the table.  Returns the
-    rewritten, added and rewritten-bytes counts.
+    Merged files go to groups of about equal bytes in the order of their names; every large
+    file gets groups of its own.
+    """
+    merged, order = F.col("action") == "merge", Window.partitionBy("table_name").orderBy("action", "file_path")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum(F.when(merged, F.col("length"))).over(Window.partitionBy("table_name"))
+    groups = F.greatest(F.lit(1), _ceil_div(total, target))
+    middle = F.coalesce(F.sum("length").over(before), F.lit(0)) + F.col("length") / 2
+    own = F.coalesce(groups, F.lit(0)) + F.coalesce(F.sum(F.when(~merged, F.col("out_files"))).over(before), F.lit(0))
+    share = F.least(groups - 1, F.floor(F.coalesce(F.try_divide(middle * groups, total), F.lit(0))))
+    return chosen.select("file_path", F.when(merged, share).otherwise(own).cast("int").alias("first"), F.coalesce("out_files", F.lit(1)).cast("int").alias("spread"))
+
+
+def compact_table(spark: SparkSession, path: str, work: str, min_input_files: int = 5, target: int = DEFAULT_TARGET) -> dict:
+    """Bin-pack the Parquet files of the table folder at ``path``, in one write.
+
+    New files go to ``work``, with a list of those that they replace.  The table changes when
+    that list is complete, so readers through :func:`read_compacted` see all of it or
+    nothing, and a run that fails changes nothing.  No file is removed; the owner of the
+    table may do that once nobody reads ``path`` directly or holds an old listing.  One run
+    at a time.  Returns the rewritten, added and rewritten-bytes counts.
     """
-    fs, root, jvm = _hadoop_fs(spark, path)
-    staging_root = jvm.org.apache.hadoop.fs.Path(root.getParent(), f"_{root.getName()}_compaction")
-    _finish_pending(spark, fs, jvm, root, staging_root)
-    listing = plan_files(list_data_files(spark, path), min_input_files, target)
-    chosen = listing.where(F.col("action") != "keep").select("file_path", "length", "action", "out_files").collect()
+    planned = plan_files(list_data_files(spark, path, work), min_input_files, target)
+    chosen = planned.where("action <> 'keep'").select("file_path", "length", "table_name", "action", "out_files").collect()
     if not chosen:
         return {"rewritten_data_files_count": 0, "added_data_files_count": 0, "rewritten_bytes_count": 0}
-    merge = [r.file_path for r in chosen if r.action == "merge"]
-    merge_bytes = sum(r.length for r in chosen if r.action == "merge")
-    splits = [(r.file_path, int(r.out_files)) for r in chosen if r.action == "split"]
-    run = jvm.org.apache.hadoop.fs.Path(staging_root, uuid.uuid4().hex)
-    groups = []
-    if merge:
-        groups.append((merge, max(1, -(-merge_bytes // target))))
-    groups.extend(([p], n) for p, n in splits)
-    inputs = [p for g, _ in groups for p in g]
-    schema = spark.read.parquet(path).schema
-    before = spark.read.schema(schema).parquet(*inputs)
-    new_dir = jvm.org.apache.hadoop.fs.Path(run, "data").toString()
-    for files, n in groups:
-        part = spark.read.schema(schema).parquet(*files)
-        (part.coalesce(n) if len(files) > 1 else part.repartition(n)).write.mode("append").parquet(new_dir)
-    after = spark.read.schema(schema).parquet(new_dir)
-    if _fingerprint(before) != _fingerprint(after):
-        raise RuntimeError("compaction output does not match its input; nothing was swapped")
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(run, "inputs.json"))
-    out.write(bytearray(json.dumps(inputs).encode()))
-    out.close()
-    added = _finish_pending(spark, fs, jvm, root, staging_root)
+    groups = _output_groups(spark.createDataFrame(chosen, "file_path string, length long, table_name string, action string, out_files long"), target)
+    count = groups.agg(F.max(F.col("first") + F.col("spread"))).first()[0]
+    before = spark.read.schema(spark.read.parquet(path).schema).parquet(*(unquote(r["file_path"]) for r in chosen))
+    run = uuid.uuid4().hex
+    rows = before.select(F.struct("*").alias("row"), F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("number"))
+    placed = rows.join(groups, "file_path").withColumn("group", (F.col("first") + F.col("number") % F.col("spread")).cast("int"))
+    placed.repartitionById(count, "group").select("row.*").write.parquet(f"{work}/data/{run}")
+    if _fingerprint(before) != _fingerprint(spark.read.schema(before.schema).parquet(f"{work}/data/{run}")):
+        raise RuntimeError("compaction output does not match its input; the table stays as it is")
+    groups.select("file_path").coalesce(1).write.parquet(f"{work}/replaced/{run}")
     return {
-        "rewritten_data_files_count": len(inputs),
-        "added_data_files_count": added,
-        "rewritten_bytes_count": int(sum(r.length for r in chosen)),
+        "rewritten_data_files_count": len(chosen),
+        "added_data_files_count": _listed(spark, [f"{work}/data/{run}"], path).count(),
+        "rewritten_bytes_count": sum(r["length"] for r in chosen),
     }
 
 
@@ -124,31 +134,3 @@ def _fingerprint(df: DataFrame) -> tuple:
     h = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in df.columns]))).cast("decimal(38,0)")
     r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("s")).collect()[0]
     return r.n, r.s
-
-
-def _finish_pending(spark, fs, jvm, root, staging_root) -> int:
-    """Complete any staged swap: move new files in, then delete the inputs."""
-    if not fs.exists(staging_root):
-        return 0
-    added = 0
-    for run in fs.listStatus(staging_root):
-        manifest = jvm.org.apache.hadoop.fs.Path(run.getPath(), "inputs.json")
-        if not fs.exists(manifest):
-            continue
-        stream = fs.open(manifest)
-        data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        stream.close()
-        inputs = json.loads(data)
-        data_dir = jvm.org.apache.hadoop.fs.Path(run.getPath(), "data")
-        if fs.exists(data_dir):
-            for st in fs.listStatus(data_dir):
-                name = st.getPath().getName()
-                if name.endswith(".parquet"):
-                    fs.rename(st.getPath(), jvm.org.apache.hadoop.fs.Path(root, f"compacted-{uuid.uuid4().hex[:8]}-{name}"))
-                    added += 1
-        for p in inputs:
-            q = jvm.org.apache.hadoop.fs.Path(p)
-            if fs.exists(q):
-                fs.delete(q, False)
-        fs.delete(run.getPath(), True)
-    return added
