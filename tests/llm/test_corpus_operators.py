@@ -157,6 +157,10 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert len(got) == len(rows) and all(sorted(s.slot) == list(range(len(s))) for _, s in got.groupby("shard"))
     sizes = got.groupby("shard")["size"].sum()
     assert len(sizes) == 4 and sizes.max() - sizes.min() < 0.03 * sizes.mean()
+    shards = {}
+    for doc_id, shard in zip(got.doc_id, got.shard):
+        shards.setdefault(dict(rows)[doc_id], set()).add(shard)
+    assert sum(len(held) > 1 for held in shards.values()) <= 3, "a cut parts one text's copies at most"
 
 
 def test_empty_tables_give_empty_results(spark):
