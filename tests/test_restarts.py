@@ -46,6 +46,25 @@ def test_restarted_job_equals_one_run(spark, landed, tmp_path, job):
         assert result.count() == log.select("topic", "partition", "offset").distinct().count()
 
 
+def test_dead_letters_go_on_from_the_last_offset(spark, landed, tmp_path):
+    """Offsets follow the order of landing, so only the messages equal those of one run."""
+    root, log = tmp_path / "tables", tmp_path / "tables/topic_messages.parquet"
+    shutil.copytree(landed, root, ignore=shutil.ignore_patterns("all"))
+    log.mkdir()
+    files = sorted(f for f in os.listdir(landed / "all") if f.endswith(".parquet"))
+    for part in (files[:2], files[2:], files[:1]):
+        for f in part:
+            shutil.copy(landed / "all" / f, log / f"{len(os.listdir(log))}-{f}")
+        result = streams.dead_letter_republish(spark, str(root), work=str(tmp_path / "work"), max_files_per_trigger=1).collect()
+    source = ("dlq_topic", "source_topic", "source_partition", "source_offset", "reason", "key", "value")
+    whole = streams.dead_letter_republish(spark, data_dir("odd")).select(*source).collect()
+    assert sorted(repr(tuple(r[c] for c in source)) for r in result) == sorted(repr(tuple(r)) for r in whole)
+    offsets_of = {}
+    for r in result:
+        offsets_of.setdefault(r["dlq_topic"], []).append(r["dlq_offset"])
+    assert all(sorted(held) == list(range(len(held))) for held in offsets_of.values())
+
+
 def test_groups_advance_past_what_they_have_read(spark, tmp_path):
     root, log = data_dir("odd"), str(tmp_path / "commits")
     assert offsets.group_consume(spark, root, commit_log=log).count() > 0

@@ -347,6 +347,7 @@ def reviewed_signups_enriched(
 
 
 DLQ_SUFFIX = "-dlq"
+ENDS = "dlq_topic string, end bigint"
 
 
 def dead_letter_republish(
@@ -368,20 +369,30 @@ def dead_letter_republish(
         "topic", "partition", "offset", "key", "value", "reason"
     )
 
+    def ends_after(noted: dict[str, int]) -> DataFrame:
+        """Each dead-letter topic's last offset, looked for from the ``noted`` one on."""
+        recent = ~F.col("topic").isin([*noted])
+        for topic, end in noted.items():
+            recent |= (F.col("topic") == topic) & (F.col("offset") >= end)
+        return spark.read.parquet(dlq).where(recent).groupBy(F.col("topic").alias("dlq_topic")).agg(F.max("offset").alias("end"))
+
     def sink(batch: DataFrame, batch_id: int) -> None:
+        before = f"{base}/ends/batch_id={batch_id - 1}"
+        noted = dict(map(tuple, spark.read.schema(ENDS).parquet(before).collect())) if S.path_exists(spark, before) else {}
         with S.computed_once(batch) as once:
-            append(once)
+            append(once, noted)
+        ends_after(noted).coalesce(1).write.mode("overwrite").parquet(f"{base}/ends/batch_id={batch_id}")
 
-    def append(once: DataFrame) -> None:
+    def append(once: DataFrame, noted: dict[str, int]) -> None:
         rej = once.select(
             F.concat("topic", F.lit(DLQ_SUFFIX)).alias("dlq_topic"), F.col("topic").alias("source_topic"),
             F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key", "value", "reason",
         )
         if S.path_exists(spark, dlq):
             rej = S.only_new(spark, rej, dlq, ("source_topic", "source_partition", "source_offset"))
-            ends = spark.read.parquet(dlq).groupBy(F.col("topic").alias("dlq_topic")).agg(F.max("offset").alias("end"))
+            ends = ends_after(noted)
         else:
-            ends = spark.createDataFrame([], "dlq_topic string, end bigint")
+            ends = spark.createDataFrame([], ENDS)
         numbered = R.blocked_row_number(rej, ["dlq_topic"], ["source_partition", "source_offset"]).join(ends, "dlq_topic", "left")
         out = numbered.select(
             "key", "value", F.col("dlq_topic").alias("topic"), F.lit(0).alias("partition"),
