@@ -63,3 +63,10 @@ def test_unfinished_compaction_changes_nothing(spark, tmp_path, monkeypatch):
     assert C.list_data_files(spark, path, work).count() == 3
     assert C.compact_table(spark, path, work, min_input_files=2)["added_data_files_count"] == 1
     assert _bag(C.read_compacted(spark, path, work)) == sorted([(n,) for n in range(5)] * 3)
+
+
+def test_a_single_large_file_is_split(spark, tmp_path):
+    rows = spark.range(9000).select(F.sha2(F.col("id").cast("string"), 256).alias("s"))
+    rows.coalesce(1).write.parquet(f"{tmp_path}/t")
+    assert C.compact_table(spark, f"{tmp_path}/t", f"{tmp_path}/work", target=180_000)["added_data_files_count"] == 4
+    assert _bag(C.read_compacted(spark, f"{tmp_path}/t", f"{tmp_path}/work")) == _bag(rows)

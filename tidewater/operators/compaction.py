@@ -93,9 +93,9 @@ def _output_groups(chosen: DataFrame, target: int) -> DataFrame:
     merged, order = F.col("action") == "merge", Window.partitionBy("table_name").orderBy("action", "file_path")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     total = F.sum(F.when(merged, F.col("length"))).over(Window.partitionBy("table_name"))
-    groups = F.greatest(F.lit(1), _ceil_div(total, target))
+    groups = F.when(total.isNull(), 0).otherwise(F.greatest(F.lit(1), _ceil_div(total, target)))
     middle = F.coalesce(F.sum("length").over(before), F.lit(0)) + F.col("length") / 2
-    own = F.coalesce(groups, F.lit(0)) + F.coalesce(F.sum(F.when(~merged, F.col("out_files"))).over(before), F.lit(0))
+    own = groups + F.coalesce(F.sum(F.when(~merged, F.col("out_files"))).over(before), F.lit(0))
     share = F.least(groups - 1, F.floor(F.coalesce(F.try_divide(middle * groups, total), F.lit(0))))
     return chosen.select("file_path", F.when(merged, share).otherwise(own).cast("int").alias("first"), F.coalesce("out_files", F.lit(1)).cast("int").alias("spread"))
 
