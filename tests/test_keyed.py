@@ -6,6 +6,7 @@ import random
 
 from tidewater.operators import keyed
 from tidewater.operators.components import connected_components
+from tidewater.plans import keys
 
 T0 = dt.datetime(2026, 5, 4, 0, 0, 0)
 
@@ -82,3 +83,18 @@ def test_connected_components(spark):
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     want = {1: 1, 2: 1, 3: 1, 8: 8, 9: 8} | {n: 100 for n in range(100, 141)}
     assert sorted(map(tuple, got)) == sorted(want.items())
+
+
+def test_only_keys_that_share_an_email_are_searched_for_links(spark, monkeypatch):
+    pairs = [("b", "X@a.org"), ("a", "x@a.org "), ("a", "y@a.org"), ("c", "y@a.org"), ("c", "y@a.org"), *((f"k{i}", f"{i}@a.org") for i in range(50))]
+    searched = []
+
+    def search(edges):
+        searched.append(edges.count())
+        return connected_components(edges)
+
+    monkeypatch.setattr(keys, "_keyed", lambda *args, **kwargs: spark.createDataFrame(pairs, "msg_key string, email string"))
+    monkeypatch.setattr(keys, "connected_components", search)
+    got = set(map(tuple, keys.linked_account_components(spark, "").collect()))
+    assert got == {(k, "a", 3, 2) for k in "abc"} | {(f"k{i}", f"k{i}", 1, 1) for i in range(50)}
+    assert searched == [2]

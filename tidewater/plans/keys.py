@@ -17,7 +17,7 @@ from tidewater.operators.components import connected_components
 from tidewater.operators.decoding import decode_key
 from tidewater.plans.decoded import decoded_log, email_key
 from tidewater.sources.registry import load_registry
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stored
 
 
 def _keyed(spark: SparkSession, root: str, keep: list[str], topic: str | None = None, decoded_email: bool = False) -> DataFrame:
@@ -134,17 +134,16 @@ def linked_account_components(spark: SparkSession, root: str) -> DataFrame:
     """Keys linked transitively through shared emails, one row per key with its
     cluster (least key) and the cluster's key and email counts."""
     df = _keyed(spark, root, ["email"], decoded_email=True)
-    edges = df.select("msg_key", email_key(F.col("email")).alias("email_key")).distinct()
-    # Keys sort before emails, so the smallest node of a component is its least key.
-    nodes = edges.select(F.concat(F.lit("k:"), "msg_key").alias("a"), F.concat(F.lit("m:"), "email_key").alias("b"))
-    comp = connected_components(nodes).where(F.col("node").startswith("k:")).select(
-        F.substring("node", 3, 1 << 30).alias("msg_key"), F.substring("component", 3, 1 << 30).alias("component_id")
-    )
-    sizes_keys = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_keys"))
-    sizes_emails = (
-        edges.join(comp, "msg_key").select("component_id", "email_key").distinct()
-        .groupBy("component_id").agg(F.count(F.lit(1)).alias("component_emails"))
-    )
-    return comp.join(sizes_keys, "component_id").join(sizes_emails, "component_id").select(
-        "msg_key", "component_id", "component_keys", "component_emails"
+    edges = stored(df.select("msg_key", email_key(F.col("email")).alias("email_key")).distinct(), "key-emails")
+    # Each email links its keys to the least of them, so only keys that share one take part in the search.
+    emails = edges.groupBy("email_key").agg(F.min("msg_key").alias("least"), F.max("msg_key").alias("most"))
+    shared = edges.join(emails.where("least < most"), "email_key").where("msg_key > least")
+    linked = connected_components(shared.select(F.col("msg_key").alias("a"), F.col("least").alias("b")))
+    keys = (
+        edges.select("msg_key").distinct()
+        .join(linked.withColumnRenamed("node", "msg_key"), "msg_key", "left")
+        .join(emails.groupBy(F.col("least").alias("msg_key")).agg(F.count(F.lit(1)).alias("emails")), "msg_key", "left")
+        .select("msg_key", F.coalesce("component", "msg_key").alias("component_id"), "emails")
     )
+    sizes = keys.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_keys"), F.sum("emails").alias("component_emails"))
+    return keys.join(sizes, "component_id").select("msg_key", "component_id", "component_keys", "component_emails")
