@@ -1,18 +1,16 @@
-"""Near copies by an exact Jaccard join on word shingles, with adaptive multi-match prefixes.
+"""Near copies by an exact Jaccard join on word shingles, found by equal parts of their sets.
 
-A document's shingles are ordered from rare to frequent.  Two documents that are
-similar enough share at least L shingles among the first few of either, for any L
-when the prefixes are L - 1 longer.  Each document takes the L that is cheapest
-for it: a longer prefix meets more others, but fewer of them L times.
+Hashing deals the shingles of a document into parts, by the same rule for all documents of
+about its size.  Similar sets differ in few shingles, each of which changes one part, so
+with more parts than that some are equal.  An equal part of several shingles is rare among
+unrelated texts however large the corpus is, while any single shingle gets frequent.
 
-Pairs that match often enough connect documents into small clusters, inside which
-every pair is compared exactly.  A shingle in very many prefixes connects its
-documents in a star, so no task writes all pairs of a large group.
+Documents with an equal part are connected into small clusters, inside which every pair is
+compared exactly.  Each links with the first one of its part, so no task writes all pairs.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +25,10 @@ from tidewater.sources.tables import read_table, stored
 
 SHINGLE = 5
 SIMILAR_PERCENT = 80
-#: Counters of the shingle frequencies; they only choose the order, so collisions cost time, not results.
-COUNTERS, COUNTER_PARTS = 1 << 19, 64
-#: The most matches asked for, and the cost of comparing two documents against that of meeting one in a list.
-MOST_MATCHES, COMPARE_COST = 4, 8.0
-#: Prefix shingles of more documents than this connect them in a star instead of in pairs.
-LONG_LIST = 64
+#: Sizes of documents that are dealt into equally many parts differ by less than this percentage, or the least similar sizes' one.
+SIZE_STEP = 150
+#: The fewest shingles of a part that connects documents, and how often others are tried where a document has too few such parts.
+PART_SHINGLES, TRIES = 2, 3
 #: Equal sets are told by a signature of so many bits; a second one, made with this seed, shows where different sets share it.
 SIGNATURE_BITS, CHECK_SEED = 64, 0x5DEECE66D
 #: Limits of a block of documents that one task compares with another.
@@ -68,108 +64,91 @@ def signatures(values: np.ndarray, owners: np.ndarray, n_texts: int, bits: int,
 
 def _count_shingles(size: int, bits: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's set size and signature, then the partition's shingle counts in parts."""
-        counters = np.zeros(COUNTERS, np.uint32)
+        """Each document's set size and signature."""
         for batch in batches:
             for row, texts in texts_of(batch["text"]):
                 values, owners = shingle_sets(texts, size)
                 n = len(texts)
-                counters += np.bincount(values.view(np.int64) & (COUNTERS - 1), minlength=COUNTERS).astype(np.uint32)
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].slice(row, n), "n_shingles": pa.array(np.bincount(owners, minlength=n)),
-                    "signature": pa.array(signatures(values, owners, n, bits)), "check": pa.array(signatures(values, owners, n, 64, CHECK_SEED)), "part": pa.nulls(n, pa.int32()), "counts": pa.nulls(n, pa.binary()),
+                    "signature": pa.array(signatures(values, owners, n, bits)), "check": pa.array(signatures(values, owners, n, 64, CHECK_SEED)),
                 })
-        parts = [zlib.compress(part.tobytes(), 1) for part in counters.reshape(COUNTER_PARTS, -1)]
-        empty = pa.nulls(COUNTER_PARTS, pa.int64())
-        yield pa.record_batch({
-            "doc_id": empty, "n_shingles": empty, "signature": empty, "check": empty,
-            "part": pa.array(range(COUNTER_PARTS), pa.int32()), "counts": pa.array(parts, pa.binary()),
-        })
 
     return count
 
 
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sum of each part of the counters."""
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
-            totals[part] = totals.get(part, 0) + np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.int64)
-    yield pa.record_batch({"part": pa.array(totals, pa.int32()), "counts": pa.array([t.tobytes() for t in totals.values()], pa.binary())})
-
+def size_classes(largest: int, percent: int) -> np.ndarray:
+    """The least size of every class up to the one after ``largest``; similar sets are in one class or in neighbouring ones."""
+    bounds, step = [1], max(SIZE_STEP, -(-10000 // percent))
+    while bounds[-1] <= largest:
+        bounds.append(-(-bounds[-1] * step // 100))
+    return np.array([0, *bounds, -(-bounds[-1] * step // 100)])
 
-def shingle_counts(counted: DataFrame) -> np.ndarray:
-    """How often shingles occur in the corpus, by hash, less what collisions add to most counters."""
-    parts = counted.filter("part is not null").select("part", "counts").repartition("part").mapInArrow(_add_counts, "part int, counts binary")
-    counters = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.int64)
-    for row in parts.toLocalIterator():
-        counters[row["part"]] = np.frombuffer(row["counts"], np.int64)
-    counters = counters.ravel()
-    return np.maximum(counters - int(np.median(counters)), 1).astype(np.float32)
 
+def shared_parts(values: np.ndarray, owners: np.ndarray, n_texts: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens and the text of each, such that any two similar texts with different sets have a token in common.
 
-def prefixes(values: np.ndarray, owners: np.ndarray, n_texts: int, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which shingles are in their text's prefix, and the matches that each text asks for."""
-    common = frequency[values.view(np.int64) & (COUNTERS - 1)]
-    order = np.lexsort((values, common, owners))
+    Of the parts with enough shingles a text gives the first ones, one more than the
+    shingles in which a similar text may differ.  Of two similar texts, the one whose parts
+    end first so has one that is equal in the other, and given there too.  A text with too
+    few such parts also takes part in the next try, and after the last one gives single
+    shingles, as many as similar texts can't all lack.
+    """
     sizes = np.bincount(owners, minlength=n_texts)
-    first = np.cumsum(sizes) - sizes
-    met = np.concatenate([[0], np.cumsum(common[order], dtype=np.float64)])
-    overlap = -(-percent * sizes // 100)
-    costs = []
-    for matches in range(1, MOST_MATCHES + 1):
-        lists = met[first + np.minimum(sizes - overlap + matches, sizes)] - met[first]
-        costs.append(np.where(matches <= np.maximum(overlap, 1), lists * (1 + COMPARE_COST / matches), np.inf))
-    matches = np.argmin(costs, axis=0) + 1
-    length = np.minimum(sizes - overlap + matches, sizes)
-    inside = np.zeros(len(values), bool)
-    inside[order] = np.arange(len(values)) - first[owners[order]] < length[owners[order]]
-    return inside, matches
+    bounds = size_classes(int(sizes.max(initial=0)), percent)
+    apart = lambda a, b: (100 - percent) * (a + b) // (100 + percent)
+    tokens, texts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for lower in (0, 1):
+        # Texts meet in the class of the smaller one: each in its own, then as the larger one in the class below.
+        own = np.searchsorted(bounds, sizes, "right") - 1
+        level = np.maximum(own - lower, 0)
+        partner = bounds[own] - 1 if lower else sizes * 100 // percent
+        need = apart(sizes, partner) + 1
+        todo = (need > 1) & (sizes > 0) & (100 * partner >= percent * sizes)
+        top = bounds[level + 1] - 1
+        parts = (13 * (apart(top, top * 100 // percent) + 1) + 9) // 10
+        for attempt in range(TRIES):
+            inside = todo[owners]
+            shingles, owner = mixed(values[inside] + np.uint64(attempt + 1)), owners[inside]
+            if not len(owner):
+                break
+            count = np.where(todo, parts, 0)
+            first = np.cumsum(count) - count
+            place = first[owner] + (shingles % parts[owner].astype(np.uint64)).astype(np.int64)
+            held = np.bincount(place, minlength=count.sum())
+            content = np.zeros(len(held), np.uint64)
+            np.add.at(content, place, mixed(shingles))
+            usable = np.flatnonzero(held >= PART_SHINGLES)
+            text = np.repeat(np.arange(n_texts), count)[usable]
+            n_usable = np.bincount(text, minlength=n_texts)
+            given = np.arange(len(text)) - (np.cumsum(n_usable) - n_usable)[text] < need[text]
+            tokens.append(mixed(content[usable[given]] + level[text[given]].astype(np.uint64)))
+            texts.append(text[given])
+            todo &= n_usable < need
+        inside = todo[owners]
+        shingles, owner = mixed(values[inside]), owners[inside]
+        order = np.lexsort((shingles, owner))
+        shingles, owner = shingles[order], owner[order]
+        count = np.where(todo, sizes, 0)
+        given = np.arange(len(owner)) - (np.cumsum(count) - count)[owner] <= (sizes + -percent * sizes // 100)[owner]
+        tokens.append(mixed(shingles[given] + level[owner[given]].astype(np.uint64)))
+        texts.append(owner[given])
+    return np.concatenate(tokens), np.concatenate(texts)
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between documents that share a prefix shingle, from rows sorted by shingle and signature."""
-
-    def linked(a: np.ndarray, b: np.ndarray, need: np.ndarray | None) -> pa.RecordBatch:
-        need = np.zeros(len(a), np.int32) if need is None else need
-        return pa.record_batch({"a": pa.array(a), "b": pa.array(b), "need": pa.array(need, pa.int32())})
-
-    held = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)]
-    star: tuple[int, int] | None = None
+    """Links from the first document of every token to its others, from rows sorted by token and signature."""
+    last, head = np.empty(0, np.int64), np.empty(0, np.int64)
     for batch in batches:
-        token, document, need = (np.concatenate([h, batch[c].to_numpy()]) for h, c in zip(held, ("token", "signature", "need")))
-        if star and len(token):
-            more = int(np.searchsorted(token != star[0], True))
-            yield linked(np.full(more, star[1]), document[:more], None)
-            token, document, need = token[more:], document[more:], need[more:]
-            star = star if not len(token) else None
+        token, document = np.concatenate([last, batch["token"].to_numpy()]), np.concatenate([head, batch["signature"].to_numpy()])
+        if not len(token):
+            continue
         new = np.ones(len(token), bool)
-        new[1:] = (token[1:] != token[:-1]) | (document[1:] != document[:-1])
-        token, document, need = token[new], document[new], need[new]
-        starts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if len(token) else np.empty(0, np.int64)
-        last = int(starts[-1]) if len(starts) else 0
-        yield from _run_links(token[:last], document[:last], need[:last], starts[:-1], linked)
-        held = [token[last:], document[last:], need[last:]]
-        if len(held[0]) > LONG_LIST:
-            star = (int(held[0][0]), int(held[1][0]))
-            yield linked(np.full(len(held[1]) - 1, star[1]), held[1][1:], None)
-            held = [h[:0] for h in held]
-    yield from _run_links(*held, np.zeros(min(1, len(held[0])), np.int64), linked)
-
-
-def _run_links(token, document, need, starts, linked) -> Iterator[pa.RecordBatch]:
-    """Pairs within short runs of one shingle, and stars within long ones."""
-    lengths = np.diff(np.append(starts, len(token)))
-    long, end = np.repeat(lengths > LONG_LIST, lengths), np.repeat(starts + lengths, lengths)
-    head = np.repeat(starts, lengths)
-    places = np.arange(len(token))
-    inner = long & (places > head)
-    yield linked(document[head[inner]], document[inner], None)
-    for apart in range(1, LONG_LIST):
-        at = places[~long & (places + apart < end)]
-        if not len(at):
-            break
-        yield linked(document[at], document[at + apart], np.minimum(need[at], need[at + apart]))
+        new[1:] = token[1:] != token[:-1]
+        first = document[np.maximum.accumulate(np.where(new, np.arange(len(token)), 0))]
+        last, head = token[-1:], first[-1:]
+        linked = first != document
+        yield pa.record_batch({"a": pa.array(first[linked]), "b": pa.array(document[linked])})
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -226,32 +205,23 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = SI
     """
     spark, bits = docs.sparkSession, SIGNATURE_BITS
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    counted = stored(
-        rows.mapInArrow(_count_shingles(shingle, bits), "doc_id long, n_shingles long, signature long, check long, part int, counts binary"), "shingle-counts"
-    )
-    frequency = spark.sparkContext.broadcast(shingle_counts(counted))
-    documents = counted.filter("part is null").select("doc_id", "n_shingles", "signature", "check")
+    documents = stored(rows.mapInArrow(_count_shingles(shingle, bits), "doc_id long, n_shingles long, signature long, check long"), "shingle-counts")
 
-    def emit_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def emit_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in texts_of(batch["text"]):
                 values, owners = shingle_sets(texts, shingle)
                 signature = signatures(values, owners, len(texts), bits)
-                inside, matches = prefixes(values, owners, len(texts), frequency.value, percent)
                 fresh = np.zeros(len(texts), bool)
                 fresh[np.unique(signature, return_index=True)[1]] = True
-                inside &= fresh[owners]
-                owners = owners[inside]
-                yield pa.record_batch({
-                    "token": pa.array(values[inside].view(np.int64)), "signature": pa.array(signature[owners]),
-                    "need": pa.array(matches[owners].astype(np.int32)),
-                })
+                fresh = fresh[owners]
+                tokens, owners = shared_parts(values[fresh], owners[fresh], len(texts), percent)
+                yield pa.record_batch({"token": pa.array(tokens.view(np.int64)), "signature": pa.array(signature[owners])})
 
     links = (
-        rows.select("text").mapInArrow(emit_prefixes, "token long, signature long, need int")
+        rows.select("text").mapInArrow(emit_parts, "token long, signature long")
         .repartition("token").sortWithinPartitions("token", "signature")
-        .mapInArrow(_links, "a long, b long, need int")
-        .groupBy("a", "b").agg(F.count("*").alias("matches"), F.min("need").alias("need")).filter("matches >= need")
+        .mapInArrow(_links, "a long, b long")
     )
     clusters = stored(connected_components(links).select(F.col("node").alias("signature"), F.col("component").alias("cluster")), "similar-clusters")
     wanted = spark.sparkContext.broadcast(bitmap_of(clusters.select("signature"), "signature"))
