@@ -26,7 +26,7 @@ from tidewater.sources.tables import read_table, stored
 SHINGLE = 5
 SIMILAR_PERCENT = 80
 #: Sizes of documents that are dealt into equally many parts differ by less than this percentage, or the least similar sizes' one.
-SIZE_STEP = 150
+SIZE_STEP = 250
 #: The fewest shingles of a part that connects documents, and how often others are tried where a document has too few such parts.
 PART_SHINGLES, TRIES = 2, 3
 #: Equal sets are told by a signature of so many bits; a second one, made with this seed, shows where different sets share it.
@@ -88,9 +88,9 @@ def size_classes(largest: int, percent: int) -> np.ndarray:
 def shared_parts(values: np.ndarray, owners: np.ndarray, n_texts: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Tokens and the text of each, such that any two similar texts with different sets have a token in common.
 
-    Of the parts with enough shingles a text gives the first ones, one more than the
+    Of the parts with enough shingles a text gives the largest ones, one more than the
     shingles in which a similar text may differ.  Of two similar texts, the one whose parts
-    end first so has one that is equal in the other, and given there too.  A text with too
+    end first in that order so has one that is equal in the other, and given there too.  A text with too
     few such parts also takes part in the next try, and after the last one gives single
     shingles, as many as similar texts can't all lack.
     """
@@ -121,6 +121,7 @@ def shared_parts(values: np.ndarray, owners: np.ndarray, n_texts: int, percent:
             usable = np.flatnonzero(held >= PART_SHINGLES)
             text = np.repeat(np.arange(n_texts), count)[usable]
             n_usable = np.bincount(text, minlength=n_texts)
+            usable = usable[np.lexsort((-held[usable], text))]
             given = np.arange(len(text)) - (np.cumsum(n_usable) - n_usable)[text] < need[text]
             tokens.append(mixed(content[usable[given]] + level[text[given]].astype(np.uint64)))
             texts.append(text[given])
