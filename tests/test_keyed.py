@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from conftest import data_dir
 
 from tidewater.operators import keyed
 from tidewater.operators.components import connected_components
@@ -51,6 +52,24 @@ def test_window_counts_match_brute_force(spark):
     assert got == want
 
 
+def test_window_counts_across_stretches_and_without_keys(spark):
+    """Made-up times around whole hours, before 1970 too, with repeats and NULLs."""
+    hours = [dt.datetime(1969, 12, 31, 23), dt.datetime(1970, 1, 1), T0, T0 + dt.timedelta(hours=1)]
+    apart = [dt.timedelta(minutes=m, microseconds=u) for m in (-10, -5, 0, 5, 10) for u in (-1, 0, 1)]
+    times = [hour + by for hour in hours for by in apart] + hours
+    rows = [*(("a", t) for t in times), *((None, t) for t in times), ("a", None)]
+    got = keyed.window_counts(spark.createDataFrame(rows, "k string, timestamp timestamp"), ["k"], "timestamp", 10).collect()
+    want = {("a", t, sum(t <= other < t + dt.timedelta(minutes=10) for other in times)) for t in times}
+    assert sorted(map(tuple, got)) == sorted(want)
+    assert keyed.window_counts(spark.createDataFrame([], "k string, timestamp timestamp"), ["k"]).count() == 0
+
+
+def test_bursts_read_the_messages_once_and_deal_them_by_key_once(spark):
+    """One exchange drops repeated deliveries, one deals the messages by key, and one has only the spans with enough of them."""
+    plan = keys.signup_burst_detection(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("Exchange "), plan.count("Join")) == (1, 3, 0)
+
+
 def test_runs_match_brute_force(spark):
     rnd = random.Random(3)
     rows = []

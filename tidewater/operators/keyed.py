Count messages per span in one pass over the log

Symptom: signup_burst_detection shuffled 759 MB for a log of 80 MB, read the log four times and kept one row per ten-second slice of a key in a single window.
Evidence: The plan joined four copies of the decoded log, each with its own deduplication; 4,869,157 rows were read where the log has 1,217,287.
Fix: Messages are dealt by key and hour once, with the first ten minutes of an hour also held by the hour before, and two running sums there give each span's count. Only spans with enough messages go on to the last step.
Effect: at 1 GB of input CPU 953 -> 270 s, shuffle 7.93 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.29 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 604 MB; at 6 GB of input CPU 4194 -> 982 s, shuffle 48.29 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 1.76 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 470 -> 738 MB; with hot keys, at 1 GB of input CPU 835 -> 329 s, shuffle 7.93 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.29 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 604 MB.

@@ -48,20 +48,23 @@ def sessions(df: DataFrame, keys: list[str], ts: str = "timestamp", gap_minutes:
 def window_counts(df: DataFrame, keys: list[str], ts: str = "timestamp", span_minutes: int = 10) -> DataFrame:
     """For every distinct time of a key's messages, how many of them lie in [ts, ts + span).
 
-    That is the number before the span's end less the number before its start.
-    Both ends are ranked inside slices of a sixtieth of the span, after messages of
-    one time have been counted together, and a summary with one row per slice gives
-    what lies before each slice.  No window holds more than a slice of one key.
+    That is the number before the span's end less the number before its start.  Both are
+    running sums inside stretches of six spans.  The first span of a stretch also counts in
+    the stretch before, whose last spans reach into it, so no window holds more than seven
+    spans of one key.  Rows with a NULL key or time are left out.
     """
-    span, width = span_minutes * MICROS_PER_MINUTE, span_minutes * MICROS_PER_MINUTE // 60
-    starts = df.groupBy(*keys, _micros(ts).alias("_t")).agg(F.count(F.lit(1)).alias("_n")).select("*", F.col("_t").alias("_end"), F.lit(-1).alias("_sign"))
-    ends = starts.select(*keys, "_t", F.lit(0).cast("bigint").alias("_n"), (F.col("_t") + span).alias("_end"), F.lit(1).alias("_sign"))
-    both = starts.unionByName(ends).withColumn("_s", F.floor(F.col("_end") / width))
-    earlier = Window.partitionBy(*keys, "_s").orderBy("_end").rangeBetween(Window.unboundedPreceding, -1)
-    before = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    slices = both.groupBy(*keys, "_s").agg(F.sum("_n").alias("_all")).select(*keys, "_s", F.coalesce(F.sum("_all").over(before), F.lit(0)).alias("_before"))
-    ranked = both.withColumn("_rank", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).join(slices, [*keys, "_s"])
-    counted = ranked.groupBy(*keys, "_t").agg(F.sum(F.col("_sign") * (F.col("_before") + F.col("_rank"))).alias("count"))
+    span = span_minutes * MICROS_PER_MINUTE
+    stretch = 6 * span
+    into = F.pmod("_t", F.lit(stretch))
+    start = F.col("_t") - into
+    held_by = F.when(into < span, F.array(start, start - stretch)).otherwise(F.array(start))
+    placed = df.select(*keys, _micros(ts).alias("_t")).dropna().withColumn("_stretch", F.explode(held_by))
+    # Dealt by stretch, the messages are counted by time and summed up without moving again.
+    times = placed.repartition(*keys, "_stretch").groupBy(*keys, "_stretch", "_t").agg(F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy(*keys, "_stretch").orderBy("_t")
+    before_end = F.sum("_n").over(order.rangeBetween(Window.unboundedPreceding, span - 1))
+    before_start = F.coalesce(F.sum("_n").over(order.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counted = times.withColumn("count", before_end - before_start).where(F.col("_t") < F.col("_stretch") + stretch)
     return counted.select(*keys, F.timestamp_micros("_t").alias(ts), "count")
 
 

@@ -115,10 +115,10 @@ def signup_burst_detection(spark: SparkSession, root: str, span_minutes: int = 1
     peak count and the earliest start reaching it."""
     df = _keyed(spark, root, ["timestamp"])
     counts = keyed.window_counts(df, ["topic", "msg_key"], "timestamp", span_minutes)
-    best = counts.groupBy("topic", "msg_key").agg(
+    best = counts.where(F.col("count") >= min_messages).groupBy("topic", "msg_key").agg(
         F.max(F.struct(F.col("count"), (-F.unix_micros("timestamp")).alias("neg"))).alias("b")
     )
-    return best.where(F.col("b.count") >= min_messages).select(
+    return best.select(
         "topic", "msg_key", F.col("b.count").cast("bigint").alias("peak"), F.timestamp_micros(-F.col("b.neg")).alias("burst_start")
     )
 
