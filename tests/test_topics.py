@@ -116,6 +116,27 @@ def test_orders_are_published_once_with_their_lines(spark, tmp_path):
     assert len(schemas) == 1 and avro_schema.parse_schema(schemas[0]["schema_str"])["fields"][-1]["name"] == "lines"
 
 
+def test_orders_are_encoded_once_and_numbered_by_key(spark, tmp_path, monkeypatch):
+    made = []
+
+    def kept(spark, folder, make):
+        made.append(make())
+        return remembered(spark, folder, lambda: made[0])
+
+    monkeypatch.setattr(topics, "remembered", kept)
+    topics.order_topic_publish(spark, data_dir("odd"), partitions=3, work=str(tmp_path))
+    plan = made[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 2, "one for the orders, one for their lines"
+    places = collections.defaultdict(list)
+    for r in spark.read.parquet(f"{tmp_path}/messages").collect():
+        assert r["partition"] == zlib.crc32(r["key"]) % 3
+        places[r["partition"]].append((r["offset"], int(r["key"][5:].decode()[1:])))
+    assert sum(map(len, places.values())) == _table(spark, "orders").count()
+    for messages in places.values():
+        offsets, keys = zip(*sorted(messages))
+        assert offsets == tuple(range(len(messages))) and list(keys) == sorted(keys)
+
+
 def test_failed_attempts_are_not_read(spark, tmp_path):
     def broken():
         return spark.range(4).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))

@@ -126,11 +126,12 @@ def order_topic_publish(
         joined = F.unhex(F.array_join(F.transform("lines", lambda item: F.hex(item["datum"])), ""))
         end = F.lit(bytearray(b"\0"))
         block = F.when(F.col("lines").isNull(), end).otherwise(F.concat(wire.zigzag_varint(F.size("lines")), joined, end))
-        messages = encode_columns(orders, order, "datum").join(per_order, "o_orderkey", "left").select(
-            "o_orderkey", R.encode_key(F.col("o_orderkey").cast("string"), KEY_SCHEMA_ID).alias("key"), wire.framed(schema_id, F.col("datum"), block).alias("value")
+        key = R.encode_key(F.col("o_orderkey").cast("string"), KEY_SCHEMA_ID)
+        # Orders are numbered as they are read: numbering looks at them twice, and lines make them long.
+        placed = R.blocked_row_number(orders.withColumn("partition", (F.crc32(key) % partitions).cast("int")), ["partition"], ["o_orderkey"])
+        return encode_columns(placed, order, "datum").join(per_order, "o_orderkey", "left").select(
+            "o_orderkey", key.alias("key"), wire.framed(schema_id, F.col("datum"), block).alias("value"), "partition", (F.col("seq") - 1).alias("offset")
         )
-        placed = messages.withColumn("partition", (F.crc32("key") % partitions).cast("int"))
-        return R.blocked_row_number(placed, ["partition"], ["o_orderkey"]).withColumn("offset", F.col("seq") - 1).drop("seq")
 
     published = remembered(spark, f"{base}/outcome", encoded)
     append_once(spark, published.select("key", "value", F.lit(topic).alias("topic"), "partition", "offset", F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")), f"{base}/messages")
