@@ -11,6 +11,7 @@ from plain_avro import Fail, encode_string, read
 from plain_log import messages, normal, outcome, rows
 
 from tidewater.plans import lake, landing, profiles, publish, registry_jobs, streams
+from tidewater.streaming import sinks
 
 USER = ("email", "firstName", "lastName")
 HOUR = dt.timedelta(hours=1)
@@ -221,3 +222,21 @@ def test_throughput_runs_ingest_every_message(spark, log):
     count = sum(m.topic == "account-requests" for m in log)
     assert [tuple(r)[:3] for r in got] == [(2, 3, count), (6, 1, count)]
     assert all(r["seconds"] > 0 and r["rows_per_second"] == pytest.approx(count / r["seconds"]) for r in got)
+
+
+def test_a_batch_is_kept_only_where_the_table_has_rows_to_compare(spark, tmp_path, monkeypatch):
+    """The same file landed twice: the second batch repeats every message of the first."""
+    for name, times in (("topic_messages", 2), ("schema_versions", 1)):
+        for _ in range(times):
+            spark.read.parquet(f"{data_dir('odd')}/{name}.parquet").coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+    kept, only_new = [], sinks.only_new
+
+    def watched(spark, batch, *args):
+        kept.append(batch.storageLevel.useMemory)
+        return only_new(spark, batch, *args)
+
+    monkeypatch.setattr(sinks, "only_new", watched)
+    users = streams.ingest(spark, str(tmp_path), f"{tmp_path}/users", max_files_per_trigger=1)
+    assert kept == [False, True]
+    messages = spark.read.parquet(f"{tmp_path}/topic_messages.parquet").where("topic = 'account-requests'").select("partition", "offset").distinct()
+    assert users.count() == users.select("_partition", "_offset").distinct().count() == messages.count() > 0

@@ -93,9 +93,13 @@ def only_new(spark: SparkSession, batch: DataFrame, table: str, ids: tuple[str,
 
 
 @contextlib.contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """A micro-batch that is read several times, without its repeated rows."""
-    rows = batch.distinct().persist()
+def computed_once(batch: DataFrame, several_reads: bool = True) -> Iterator[DataFrame]:
+    """A micro-batch without its repeated rows, kept at hand if there are ``several_reads`` of it."""
+    rows = batch.distinct()
+    if not several_reads:
+        yield rows
+        return
+    rows.persist()
     try:
         yield rows
     finally:
